@@ -146,3 +146,83 @@ def top_holders(concentration: DataFrame, dims: DataFrame, k: int = 20, width: i
         "wallet_label",
         display_name("wallet_label", "wallet_address", width).alias("display_name"),
     )
+
+
+def ledger_days(transfers: DataFrame) -> DataFrame:
+    """Distinct ledger dates with a dense 0-based index (one row per day)."""
+    days = transfers.where(F.col("transfer_date").isNotNull()).select("transfer_date").distinct()
+    return days.select("transfer_date", (F.row_number().over(Window.orderBy("transfer_date")) - 1).alias("day_idx"))
+
+
+def balance_intervals(daily_balances: DataFrame, opening_by_wallet: DataFrame, days: DataFrame) -> DataFrame:
+    """Each wallet's balance as day-index intervals ``[start_idx, end_idx)`` over the ledger days.
+
+    A wallet holds its end-of-day balance from an active day until its next
+    active day, and its opening balance before its first active day (for
+    every day if it never transacts).
+    """
+    n_days = days.agg(F.count(F.lit(1)).alias("n_days"))
+    active = daily_balances.join(F.broadcast(days), "transfer_date").select(
+        "wallet_address", "day_idx", F.col("end_of_day_balance").alias("balance")
+    )
+    next_day = F.lead("day_idx").over(Window.partitionBy("wallet_address").orderBy("day_idx"))
+    spans = active.crossJoin(F.broadcast(n_days)).select(
+        "wallet_address",
+        F.col("day_idx").alias("start_idx"),
+        F.coalesce(next_day, F.col("n_days")).alias("end_idx"),
+        "balance",
+    )
+    first_active = active.groupBy("wallet_address").agg(F.min("day_idx").alias("first_idx"))
+    before = (
+        opening_by_wallet.join(first_active, "wallet_address", "full")
+        .crossJoin(F.broadcast(n_days))
+        .select(
+            "wallet_address",
+            F.lit(0).alias("start_idx"),
+            F.coalesce(F.col("first_idx"), F.col("n_days")).alias("end_idx"),
+            F.coalesce(F.col("opening"), _ZERO).cast(_MONEY).alias("balance"),
+        )
+    )
+    return spans.unionByName(before).where(F.col("start_idx") < F.col("end_idx"))
+
+
+def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per ledger day: holders, held supply, top-10 share and Gini of end-of-day balances.
+
+    Holder intervals are expanded onto the ledger days they cover, then ranked
+    within each day by the distributed global rank over ``(day, balance desc,
+    address)``: a day's rank is its global position minus the rows of earlier
+    days. Nothing groups a whole day into one task.
+    """
+    days = ledger_days(transfers)
+    holding = balance_intervals(daily_balances, opening_by_wallet, days).where(F.col("balance") > 0)
+    per_day = holding.select(
+        "wallet_address", "balance", F.explode(F.sequence("start_idx", F.col("end_idx") - 1)).alias("day_idx")
+    )
+    ranked = global_rank(
+        per_day,
+        [F.col("day_idx").asc(), F.col("balance").desc(), F.col("wallet_address").asc_nulls_last()],
+        "_pos",
+    )
+    day_sizes = per_day.groupBy("day_idx").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("day_idx").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = day_sizes.select("day_idx", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    in_day = ranked.join(F.broadcast(offsets), "day_idx").withColumn("_rank", F.col("_pos") - F.col("_before"))
+    stats = in_day.groupBy("day_idx").agg(
+        F.count(F.lit(1)).alias("holder_count"),
+        F.sum("balance").cast(_MONEY).alias("held_supply"),
+        F.sum(F.when(F.col("_rank") <= 10, F.col("balance"))).alias("_top10"),
+        F.sum(F.col("_rank").cast("decimal(20,0)") * F.col("balance")).alias("_weighted"),
+    )
+    joined = days.join(stats, "day_idx", "left")
+    held = F.coalesce(F.col("held_supply"), _ZERO).cast(_MONEY)
+    count = F.coalesce(F.col("holder_count"), F.lit(0)).cast("long")
+    return joined.select(
+        "transfer_date",
+        count.alias("holder_count"),
+        held.alias("held_supply"),
+        F.when(held > 0, F.col("_top10").cast("double") / held.cast("double") * 100.0)
+        .otherwise(F.lit(0.0))
+        .alias("top10_share"),
+        gini_expr(count, held, F.col("_weighted")).alias("gini"),
+    )
