@@ -26,13 +26,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_HEX_CHARS = "0123456789abcdefABCDEF"
+
+
 def hex_digits(c: Column | str) -> Column:
-    """The string without a leading ``0x``/``0X``."""
-    return F.regexp_replace(_col(c), r"^0[xX]", "")
+    """The string without a leading ``0x``/``0X`` (plain string ops, no regex)."""
+    c = _col(c)
+    return F.when(F.lower(F.substring(c, 1, 2)) == "0x", F.substring(c, 3, 1 << 30)).otherwise(c)
 
 
 def _significant(digits: Column) -> Column:
-    return F.regexp_replace(digits, r"^0+", "")
+    return F.ltrim(digits, F.lit("0"))
+
+
+def _all_hex(digits: Column) -> Column:
+    """True when every character is a hex digit (true for the empty string)."""
+    return F.length(F.translate(digits, _HEX_CHARS, "")) == 0
 
 
 def hex_to_long(c: Column | str) -> Column:
@@ -42,7 +51,7 @@ def hex_to_long(c: Column | str) -> Column:
     sig = _significant(digits)
     return (
         F.when(c.isNull() | (digits == ""), F.lit(0).cast("long"))
-        .when(~digits.rlike(r"^[0-9a-fA-F]+$") | (F.length(sig) > 16), F.lit(None).cast("long"))
+        .when(~_all_hex(digits) | (F.length(sig) > 16), F.lit(None).cast("long"))
         .when(sig == "", F.lit(0).cast("long"))
         .otherwise(F.conv(sig, 16, 10).try_cast("long"))
     )
@@ -57,22 +66,29 @@ def amount_is_malformed(data: Column | str) -> Column:
     digits = hex_digits(data)
     return (
         data.isNotNull()
-        & (~digits.rlike(r"^[0-9a-fA-F]*$") | (F.length(_significant(digits)) > MAX_AMOUNT_DIGITS))
+        & (~_all_hex(digits) | (F.length(_significant(digits)) > MAX_AMOUNT_DIGITS))
     )
 
 
 def base_units(data: Column | str) -> Column:
-    """The uint256 payload as an exact decimal(38,0) of base units, NULL when malformed."""
+    """The uint256 payload as an exact decimal(38,0) of base units, NULL when malformed.
+
+    Payloads below 2^60 (15 significant digits, every realistic amount) take
+    one ``conv`` to a bigint; wider ones are split into two limbs.
+    """
     data = _col(data)
     sig = _significant(hex_digits(data))
     padded = F.lpad(sig, MAX_AMOUNT_DIGITS, "0")
     high = F.conv(F.substring(padded, 1, _HIGH_DIGITS), 16, 10).cast("decimal(38,0)")
     low = F.conv(F.substring(padded, _HIGH_DIGITS + 1, 16), 16, 10).cast("decimal(38,0)")
-    value = (high * _TWO_POW_64 + low).cast("decimal(38,0)")
+    wide = (high * _TWO_POW_64 + low).cast("decimal(38,0)")
+    narrow = F.conv(sig, 16, 10).cast("long").cast("decimal(38,0)")
     return (
         F.when(data.isNull(), F.lit(0).cast("decimal(38,0)"))
         .when(amount_is_malformed(data), F.lit(None).cast("decimal(38,0)"))
-        .otherwise(value)
+        .when(sig == "", F.lit(0).cast("decimal(38,0)"))
+        .when(F.length(sig) <= 15, narrow)
+        .otherwise(wide)
     )
 
 
