@@ -18,7 +18,7 @@ from ledgerlens.schemas import MONEY
 # Largest amount we decode exactly: 26 hex digits, i.e. below 2^104 base units.
 MAX_AMOUNT_DIGITS = 26
 _HIGH_DIGITS = MAX_AMOUNT_DIGITS - 16
-_TWO_POW_64 = F.lit(Decimal(2**64)).cast("decimal(38,0)")
+_TWO_POW_64 = Decimal(2**64)
 SECONDS_PER_DAY = 86_400
 
 
@@ -81,7 +81,7 @@ def base_units(data: Column | str) -> Column:
     padded = F.lpad(sig, MAX_AMOUNT_DIGITS, "0")
     high = F.conv(F.substring(padded, 1, _HIGH_DIGITS), 16, 10).cast("decimal(38,0)")
     low = F.conv(F.substring(padded, _HIGH_DIGITS + 1, 16), 16, 10).cast("decimal(38,0)")
-    wide = (high * _TWO_POW_64 + low).cast("decimal(38,0)")
+    wide = (high * F.lit(_TWO_POW_64).cast("decimal(38,0)") + low).cast("decimal(38,0)")
     narrow = F.conv(sig, 16, 10).cast("long").cast("decimal(38,0)")
     return (
         F.when(data.isNull(), F.lit(0).cast("decimal(38,0)"))

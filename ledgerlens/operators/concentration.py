@@ -17,12 +17,15 @@ from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.wallets import holder_filter
 
 _MONEY = "decimal(38,6)"
-_ZERO = F.lit(0).cast(_MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(_MONEY)
 
 
 def held_supply(holders: DataFrame, balance_col: str = "current_balance") -> DataFrame:
     """One row: the sum of holder balances (0 when there are none)."""
-    return holders.agg(F.coalesce(F.sum(balance_col), _ZERO).cast(_MONEY).alias("total_supply"))
+    return holders.agg(F.coalesce(F.sum(balance_col), _zero()).cast(_MONEY).alias("total_supply"))
 
 
 def holder_order(balance_col: str = "balance") -> list[Column]:
@@ -57,7 +60,7 @@ def top_share(concentration: DataFrame, n: int) -> Column:
     """Aggregate: top-``n`` balance / total * 100, unrounded; 0 when the total is 0."""
     top = F.sum(F.when(F.col("balance_rank") <= n, F.col("balance")))
     total = F.sum("balance")
-    return F.when(total > 0, F.coalesce(top, _ZERO).cast("double") / total.cast("double") * 100.0).otherwise(
+    return F.when(total > 0, F.coalesce(top, _zero()).cast("double") / total.cast("double") * 100.0).otherwise(
         F.lit(0.0)
     )
 
@@ -82,7 +85,7 @@ def concentration_kpis(concentration: DataFrame) -> DataFrame:
     weighted = F.col("balance_rank").cast("decimal(20,0)") * F.col("balance")
     agg = concentration.agg(
         F.count(F.lit(1)).alias("holder_count"),
-        F.coalesce(F.sum("balance"), _ZERO).cast(_MONEY).alias("total_supply"),
+        F.coalesce(F.sum("balance"), _zero()).cast(_MONEY).alias("total_supply"),
         top_share(concentration, 10).alias("top10_share"),
         top_share(concentration, 50).alias("top50_share"),
         F.sum(weighted).alias("_weighted"),
@@ -180,7 +183,7 @@ def balance_intervals(daily_balances: DataFrame, opening_by_wallet: DataFrame, d
             "wallet_address",
             F.lit(0).alias("start_idx"),
             F.coalesce(F.col("first_idx"), F.col("n_days")).alias("end_idx"),
-            F.coalesce(F.col("opening"), _ZERO).cast(_MONEY).alias("balance"),
+            F.coalesce(F.col("opening"), _zero()).cast(_MONEY).alias("balance"),
         )
     )
     return spans.unionByName(before).where(F.col("start_idx") < F.col("end_idx"))
@@ -215,7 +218,7 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
         F.sum(F.col("_rank").cast("decimal(20,0)") * F.col("balance")).alias("_weighted"),
     )
     joined = days.join(stats, "day_idx", "left")
-    held = F.coalesce(F.col("held_supply"), _ZERO).cast(_MONEY)
+    held = F.coalesce(F.col("held_supply"), _zero()).cast(_MONEY)
     count = F.coalesce(F.col("holder_count"), F.lit(0)).cast("long")
     return joined.select(
         "transfer_date",

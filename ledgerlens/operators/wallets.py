@@ -17,7 +17,10 @@ from ledgerlens.functions.hexcodec import utc_date
 from ledgerlens.functions.ledger import label_or_unknown, wallet_tier
 
 _MONEY = "decimal(38,6)"
-_ZERO = F.lit(0).cast(_MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(_MONEY)
 
 
 def sender_stats(transfers: DataFrame) -> DataFrame:
@@ -46,9 +49,9 @@ def merge_flows(sent: DataFrame, received: DataFrame) -> DataFrame:
     return s.join(r, F.col("s.wallet_address") == F.col("r.wallet_address"), "full").select(
         F.coalesce("s.wallet_address", "r.wallet_address").alias("wallet_address"),
         F.coalesce("tx_sent_count", F.lit(0)).cast("long").alias("tx_sent_count"),
-        F.coalesce("total_sent_amount", _ZERO).cast(_MONEY).alias("total_sent_amount"),
+        F.coalesce("total_sent_amount", _zero()).cast(_MONEY).alias("total_sent_amount"),
         F.coalesce("tx_received_count", F.lit(0)).cast("long").alias("tx_received_count"),
-        F.coalesce("total_received_amount", _ZERO).cast(_MONEY).alias("total_received_amount"),
+        F.coalesce("total_received_amount", _zero()).cast(_MONEY).alias("total_received_amount"),
         F.least("first_sent_at", "first_received_at").alias("first_active_at"),
         F.greatest("last_sent_at", "last_received_at").alias("last_active_at"),
     )
@@ -87,9 +90,9 @@ def wallet_flows(transfers: DataFrame) -> DataFrame:
     )
     return rows.groupBy("wallet_address", "null_side").agg(
         F.sum("sent").cast("long").alias("tx_sent_count"),
-        F.coalesce(F.sum("sent_amount"), _ZERO).cast(_MONEY).alias("total_sent_amount"),
+        F.coalesce(F.sum("sent_amount"), _zero()).cast(_MONEY).alias("total_sent_amount"),
         F.sum("received").cast("long").alias("tx_received_count"),
-        F.coalesce(F.sum("received_amount"), _ZERO).cast(_MONEY).alias("total_received_amount"),
+        F.coalesce(F.sum("received_amount"), _zero()).cast(_MONEY).alias("total_received_amount"),
         F.min("ts").alias("first_active_at"),
         F.max("ts").alias("last_active_at"),
     ).drop("null_side")
@@ -104,11 +107,11 @@ def with_opening_balances(flows: DataFrame, opening: DataFrame) -> DataFrame:
     """
     f, o = flows.alias("f"), opening.alias("o")
     joined = f.join(o, F.col("f.wallet_address") == F.col("o.wallet_address"), "full")
-    starting = F.coalesce(F.col("o.starting_balance"), _ZERO).cast(_MONEY)
+    starting = F.coalesce(F.col("o.starting_balance"), _zero()).cast(_MONEY)
     sent_count = F.coalesce(F.col("tx_sent_count"), F.lit(0)).cast("long")
     received_count = F.coalesce(F.col("tx_received_count"), F.lit(0)).cast("long")
-    sent = F.coalesce(F.col("total_sent_amount"), _ZERO).cast(_MONEY)
-    received = F.coalesce(F.col("total_received_amount"), _ZERO).cast(_MONEY)
+    sent = F.coalesce(F.col("total_sent_amount"), _zero()).cast(_MONEY)
+    received = F.coalesce(F.col("total_received_amount"), _zero()).cast(_MONEY)
     return joined.select(
         F.coalesce("f.wallet_address", "o.wallet_address").alias("wallet_address"),
         starting.alias("starting_balance"),
@@ -165,7 +168,7 @@ def opening_by_wallet(opening: DataFrame) -> DataFrame:
     return (
         opening.where(F.col("wallet_address").isNotNull())
         .groupBy("wallet_address")
-        .agg(F.coalesce(F.sum("starting_balance"), _ZERO).cast(_MONEY).alias("opening"))
+        .agg(F.coalesce(F.sum("starting_balance"), _zero()).cast(_MONEY).alias("opening"))
     )
 
 
@@ -178,8 +181,8 @@ def daily_wallet_flows(transfers: DataFrame) -> DataFrame:
     )
     rows = transfers.select("transfer_date", F.inline(sides)).where(F.col("wallet_address").isNotNull())
     return rows.groupBy("wallet_address", "transfer_date").agg(
-        F.coalesce(F.sum("rcv"), _ZERO).cast(_MONEY).alias("daily_received"),
-        F.coalesce(F.sum("snt"), _ZERO).cast(_MONEY).alias("daily_sent"),
+        F.coalesce(F.sum("rcv"), _zero()).cast(_MONEY).alias("daily_received"),
+        F.coalesce(F.sum("snt"), _zero()).cast(_MONEY).alias("daily_sent"),
     )
 
 
@@ -202,7 +205,7 @@ def wallet_daily_balances(transfers: DataFrame, opening: DataFrame) -> DataFrame
         "transfer_date",
         "daily_received",
         "daily_sent",
-        (F.coalesce(F.col("opening"), _ZERO) + F.sum(net).over(by_day)).cast(_MONEY).alias("end_of_day_balance"),
+        (F.coalesce(F.col("opening"), _zero()) + F.sum(net).over(by_day)).cast(_MONEY).alias("end_of_day_balance"),
     )
 
 

@@ -15,7 +15,10 @@ from ledgerlens.operators import activity, compliance, concentration, supply
 from ledgerlens.plans.models import LedgerModels
 
 _MONEY = "decimal(38,6)"
-_ZERO = F.lit(0).cast(_MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(_MONEY)
 
 
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -35,13 +38,13 @@ def supply_kpis(supply_metrics: DataFrame, dims: DataFrame, n: int = 7) -> DataF
         F.col("rolling_7d_avg_net_change").alias("_rolling"),
     )
     weekly = supply.last_rows(supply_metrics, n).agg(
-        F.coalesce(F.sum("daily_minted_amount"), _ZERO).cast(_MONEY).alias("weekly_minted"),
-        F.coalesce(F.sum("daily_burned_amount"), _ZERO).cast(_MONEY).alias("weekly_burned"),
+        F.coalesce(F.sum("daily_minted_amount"), _zero()).cast(_MONEY).alias("weekly_minted"),
+        F.coalesce(F.sum("daily_burned_amount"), _zero()).cast(_MONEY).alias("weekly_burned"),
     )
     holders = dims.agg(F.count_if(F.col("current_balance") > 0).cast("long").alias("active_holders"))
     row = _one_row_join(_one_row_join(weekly, latest), holders)
     return row.select(
-        F.coalesce("_supply", _ZERO).cast(_MONEY).alias("current_supply"),
+        F.coalesce("_supply", _zero()).cast(_MONEY).alias("current_supply"),
         F.coalesce("_growth", F.lit(0.0)).alias("growth_wow_pct"),
         F.coalesce("_rolling", F.lit(0.0)).alias("rolling_7d_avg_net_change"),
         "active_holders",
@@ -92,14 +95,14 @@ def supply_reconciliation(supply_changes: DataFrame, activity_rows: DataFrame, i
     """Running supply from mints and burns against the sum of wallet balances."""
     latest = supply.latest_row(supply_changes).select(F.col("running_total_supply").alias("_latest"))
     balances = activity_rows.agg(
-        F.coalesce(F.sum("current_balance"), _ZERO).cast(_MONEY).alias("total_balance_all"),
+        F.coalesce(F.sum("current_balance"), _zero()).cast(_MONEY).alias("total_balance_all"),
         F.coalesce(
             F.sum(F.when(F.coalesce(F.col("wallet_address") != F.lit(zero_address), F.lit(True)), F.col("current_balance"))),
-            _ZERO,
+            _zero(),
         )
         .cast(_MONEY)
         .alias("total_balance_nonzero"),
-        F.coalesce(F.sum(F.when(F.col("wallet_address") == F.lit(zero_address), F.col("current_balance"))), _ZERO)
+        F.coalesce(F.sum(F.when(F.col("wallet_address") == F.lit(zero_address), F.col("current_balance"))), _zero())
         .cast(_MONEY)
         .alias("zero_address_balance"),
     )
@@ -142,7 +145,7 @@ def report_snapshot(models: LedgerModels, top_n: int = 50, k: int = 5) -> DataFr
         F.count(F.lit(1)).alias("_n"),
         F.sum("balance").alias("_t"),
         F.sum(weighted).alias("_w"),
-        F.coalesce(F.max("total_supply"), _ZERO).cast(_MONEY).alias("held_supply"),
+        F.coalesce(F.max("total_supply"), _zero()).cast(_MONEY).alias("held_supply"),
     ).select(
         "top10_share",
         "top50_share",

@@ -33,7 +33,10 @@ from ledgerlens.operators.supply import running_supply
 from ledgerlens.schemas import RAW_LOGS, TRANSFER_COLUMNS, TRANSFERS
 
 _MONEY = "decimal(38,6)"
-_ZERO = F.lit(0).cast(_MONEY)
+
+
+def _zero():
+    return F.lit(0).cast(_MONEY)
 
 
 def raw_log_stream(
@@ -189,8 +192,8 @@ def start_supply_changes(
     """Daily minted and burned totals in the state store; the small day table is rewritten each batch."""
     events = staging.supply_events(staged_stream(raw, config))
     daily = events.groupBy("transfer_date").agg(
-        F.coalesce(F.sum(F.when(F.col("is_mint"), F.col("amount"))), _ZERO).cast(_MONEY).alias("daily_minted_amount"),
-        F.coalesce(F.sum(F.when(F.col("is_burn"), F.col("amount"))), _ZERO).cast(_MONEY).alias("daily_burned_amount"),
+        F.coalesce(F.sum(F.when(F.col("is_mint"), F.col("amount"))), _zero()).cast(_MONEY).alias("daily_minted_amount"),
+        F.coalesce(F.sum(F.when(F.col("is_burn"), F.col("amount"))), _zero()).cast(_MONEY).alias("daily_burned_amount"),
     )
 
     def write(batch: DataFrame, _: int) -> None:
@@ -233,13 +236,13 @@ def start_wallet_balances(
             F.col("from_address").alias("wallet_address"),
             F.lit(1).alias("sent"),
             F.lit(0).alias("received"),
-            F.coalesce(-amount, _ZERO).cast(_MONEY).alias("flow"),
+            F.coalesce(-amount, _zero()).cast(_MONEY).alias("flow"),
         ),
         F.struct(
             F.col("to_address").alias("wallet_address"),
             F.lit(0).alias("sent"),
             F.lit(1).alias("received"),
-            F.coalesce(amount, _ZERO).cast(_MONEY).alias("flow"),
+            F.coalesce(amount, _zero()).cast(_MONEY).alias("flow"),
         ),
     )
     rows = transfers.select(F.inline(sides)).where(F.col("wallet_address").isNotNull())
@@ -268,14 +271,14 @@ def read_wallet_balances(spark: SparkSession, changelog_path: str, opening_rows:
     opening = (
         opening_rows.where(F.col("wallet_address").isNotNull())
         .groupBy("wallet_address")
-        .agg(F.coalesce(F.sum("starting_balance"), _ZERO).cast(_MONEY).alias("starting_balance"))
+        .agg(F.coalesce(F.sum("starting_balance"), _zero()).cast(_MONEY).alias("starting_balance"))
     )
     joined = latest.join(opening, "wallet_address", "full")
-    starting = F.coalesce(F.col("starting_balance"), _ZERO).cast(_MONEY)
+    starting = F.coalesce(F.col("starting_balance"), _zero()).cast(_MONEY)
     return joined.select(
         "wallet_address",
         starting.alias("starting_balance"),
         F.coalesce("tx_sent_count", F.lit(0)).cast("long").alias("tx_sent_count"),
         F.coalesce("tx_received_count", F.lit(0)).cast("long").alias("tx_received_count"),
-        (starting + F.coalesce(F.col("net_flow"), _ZERO)).cast(_MONEY).alias("current_balance"),
+        (starting + F.coalesce(F.col("net_flow"), _zero())).cast(_MONEY).alias("current_balance"),
     )
