@@ -1 +1,2 @@
-"""streaming package."""
+"""Structured Streaming jobs over raw logs arriving as files, each with a checkpoint and a
+restart-safe sink."""
