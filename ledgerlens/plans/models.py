@@ -155,3 +155,24 @@ PUBLISHED_MODELS = (
     "wallet_concentration",
 )
 MARTS = PUBLISHED_MODELS[5:]
+
+
+def _read_order(model: str) -> list:
+    from pyspark.sql import functions as F
+
+    orders = {
+        "daily_transfer_summary": [F.col("transfer_date").desc(), F.col("transfer_type").asc()],
+        "supply_changes": [F.col("transfer_date").desc()],
+        "daily_supply_metrics": [F.col("transfer_date").asc()],
+        "daily_transfer_metrics": [F.col("transfer_date").asc()],
+        "large_transactions": [F.col("block_timestamp").desc(), F.col("transfer_id").asc()],
+        "wallet_concentration": [F.col("balance_rank").asc()],
+        "dim_wallets": [F.col("current_balance").desc(), F.col("wallet_address").asc()],
+        "tier_distribution": [F.col("wallet_count").desc()],
+    }
+    return orders[model]
+
+
+def ordered(df: DataFrame, model: str) -> DataFrame:
+    """A model in its reading order (dates, time, rank or balance). Sort only where rows are read."""
+    return df.orderBy(*_read_order(model))
