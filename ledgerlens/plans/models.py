@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,6 +136,25 @@ class LedgerModels:
     def large_transactions(self) -> DataFrame:
         return compliance.large_transactions(self.transfers, self.labels, self.config)
 
+    def share(self) -> LedgerModels:
+        """Keep the staged ledger and wallet activity once for every model that reads them.
+
+        Reports and check suites read these two models from many branches;
+        Spark does not share such subplans by itself, so without this each
+        branch would scan and decode the raw logs again. The cache spills to
+        disk, and lost partitions are recomputed from lineage (both models are
+        deterministic). Call ``release()`` when the results have been consumed.
+        """
+        self.transfers.persist(StorageLevel.MEMORY_AND_DISK)
+        self.wallet_activity.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        """Drop what ``share()`` kept."""
+        for name in ("transfers", "wallet_activity"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def model(self, name: str) -> DataFrame:
         """A model by its published name."""
         if name not in PUBLISHED_MODELS:

@@ -31,6 +31,11 @@ def _models(spark: SparkSession, tables_dir: str) -> LedgerModels:
     return LedgerModels.from_tables(spark, tables_dir)
 
 
+def _shared_models(spark: SparkSession, tables_dir: str) -> LedgerModels:
+    """Models for queries that read the ledger from several branches: decode it once."""
+    return LedgerModels.from_tables(spark, tables_dir).share()
+
+
 def _raw_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/raw_logs.parquet"
 
@@ -131,12 +136,12 @@ def trailing_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def supply_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
+    m = _shared_models(spark, tables_dir)
     return reports.supply_kpis(m.daily_supply_metrics, m.dim_wallets)
 
 
 def supply_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
+    m = _shared_models(spark, tables_dir)
     return reports.supply_reconciliation(m.supply_changes, m.wallet_activity, m.initial_supply, m.config.zero_address)
 
 
@@ -167,11 +172,11 @@ def dim_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wallet_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _models(spark, tables_dir).wallet_concentration
+    return _shared_models(spark, tables_dir).wallet_concentration
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return concentration.tier_distribution(_models(spark, tables_dir).wallet_concentration)
+    return concentration.tier_distribution(_shared_models(spark, tables_dir).wallet_concentration)
 
 
 def top_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,12 +184,12 @@ def top_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
+    m = _shared_models(spark, tables_dir)
     return concentration.top_holders(m.wallet_concentration, m.dim_wallets, k=20)
 
 
 def concentration_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return concentration.concentration_kpis(_models(spark, tables_dir).wallet_concentration)
+    return concentration.concentration_kpis(_shared_models(spark, tables_dir).wallet_concentration)
 
 
 def wallet_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +198,7 @@ def wallet_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_holder_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
+    m = _shared_models(spark, tables_dir)
     daily = wallets.wallet_daily_balances(m.transfers, m.opening_rows)
     return concentration.daily_holder_concentration(daily, wallets.opening_by_wallet(m.opening_rows), m.transfers)
 
@@ -220,12 +225,12 @@ def top_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def health_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
+    m = _shared_models(spark, tables_dir)
     return reports.health_kpis(compliance.threshold_counts(m.large_transactions), m.daily_transfer_metrics)
 
 
 def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.report_snapshot(_models(spark, tables_dir))
+    return reports.report_snapshot(_shared_models(spark, tables_dir))
 
 
 # data-quality checks
@@ -270,5 +275,5 @@ def check_unique_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
+    m = _shared_models(spark, tables_dir)
     return quality.quality_report({name: getattr(m, name) for name in quality.DECLARED_CHECKS})
