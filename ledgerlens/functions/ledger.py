@@ -17,6 +17,7 @@ from ledgerlens.config import (
     WALLET_TIER_MICRO,
     WALLET_TIERS,
 )
+from ledgerlens.functions.hexcodec import utc_date
 
 
 def _col(c: Column | str) -> Column:
@@ -98,3 +99,36 @@ def rounded_ratio(num: Column | str, den: Column | str, factor: int = 1, places:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double; NULL when den is 0 or NULL (never a division error)."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def avg_transfer_size(volume: Column | str, count: Column | str) -> Column:
+    """Volume / count as double; 0 unless the count is positive."""
+    volume, count = _col(volume), _col(count)
+    return F.when(count > 0, volume.cast("double") / count).otherwise(F.lit(0.0))
+
+
+def velocity(volume: Column | str, supply: Column | str) -> Column:
+    """Volume / circulating supply, 4 places; NULL unless supply > 0."""
+    return rounded_ratio(volume, supply)
+
+
+def growth_pct(now: Column | str, before: Column | str) -> Column:
+    """``(now - before) / before * 100``, 4 places; NULL unless ``before > 0``."""
+    return rounded_ratio(_col(now) - _col(before), before, factor=100)
+
+
+def share_pct(balance: Column | str, total: Column | str) -> Column:
+    """``balance / total * 100``, 4 places; NULL unless the total is positive."""
+    return rounded_ratio(balance, total, factor=100)
+
+
+def wallet_balance(starting: Column | str, received: Column | str, sent: Column | str) -> Column:
+    """Opening + received - sent, missing parts as 0; may be negative."""
+    zero = F.lit(0).cast("decimal(38,6)")
+    parts = [F.coalesce(_col(c), zero) for c in (starting, received, sent)]
+    return (parts[0] + parts[1] - parts[2]).cast("decimal(38,6)")
+
+
+def activity_span_days(first: Column | str, last: Column | str) -> Column:
+    """Days between the UTC dates of first and last activity; NULL if inactive."""
+    return F.datediff(utc_date(last), utc_date(first)).cast("int")

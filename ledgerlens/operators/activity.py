@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ledger import rounded_ratio
+from ledgerlens.functions.ledger import avg_transfer_size, velocity
 from ledgerlens.operators.supply import last_rows
 
 _MONEY = "decimal(38,6)"
@@ -87,13 +87,9 @@ def daily_transfer_metrics(summary: DataFrame, supply: DataFrame) -> DataFrame:
         "burn_volume",
         "unique_senders",
         "unique_receivers",
-        F.when(
-            F.col("total_tx_count") > 0, F.col("total_volume").cast("double") / F.col("total_tx_count")
-        )
-        .otherwise(F.lit(0.0))
-        .alias("avg_transfer_size"),
+        avg_transfer_size("total_volume", "total_tx_count").alias("avg_transfer_size"),
         F.col("running_total_supply").cast(_MONEY),
-        rounded_ratio("total_volume", "running_total_supply").alias("velocity"),
+        velocity("total_volume", "running_total_supply").alias("velocity"),
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ledger import display_name, rounded_ratio, wallet_tier
+from ledgerlens.functions.ledger import display_name, share_pct, wallet_tier
 from ledgerlens.operators.ranking import global_rank
 from ledgerlens.operators.wallets import holder_filter
 
@@ -51,7 +51,7 @@ def wallet_concentration(activity: DataFrame) -> DataFrame:
         F.col("total_tx_count").cast("long"),
         "total_supply",
         F.col("balance_rank").cast("int"),
-        rounded_ratio("balance", "total_supply", factor=100).alias("share_pct"),
+        share_pct("balance", "total_supply").alias("share_pct"),
         wallet_tier("balance").alias("wallet_tier"),
     )
 

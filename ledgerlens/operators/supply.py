@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.ledger import net_direction, rounded_ratio
+from ledgerlens.functions.ledger import growth_pct, net_direction
 from ledgerlens.operators.staging import supply_events
 
 _MONEY = "decimal(38,6)"
@@ -74,7 +74,7 @@ def daily_supply_metrics(supply: DataFrame, n: int = 7) -> DataFrame:
         (F.sum("daily_net_change").over(frame).cast("double") / F.count("daily_net_change").over(frame)).alias(
             "rolling_7d_avg_net_change"
         ),
-        rounded_ratio(F.col("running_total_supply") - lagged, lagged, factor=100).alias("supply_growth_wow_pct"),
+        growth_pct("running_total_supply", lagged).alias("supply_growth_wow_pct"),
     )
 
 

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.hexcodec import utc_date
-from ledgerlens.functions.ledger import label_or_unknown, wallet_tier
+from ledgerlens.functions.ledger import activity_span_days, label_or_unknown, wallet_balance, wallet_tier
 
 _MONEY = "decimal(38,6)"
 
@@ -120,10 +119,10 @@ def with_opening_balances(flows: DataFrame, opening: DataFrame) -> DataFrame:
         received_count.alias("tx_received_count"),
         received.alias("total_received_amount"),
         (sent_count + received_count).alias("total_tx_count"),
-        (starting + received - sent).cast(_MONEY).alias("current_balance"),
+        wallet_balance(starting, received, sent).alias("current_balance"),
         F.col("first_active_at"),
         F.col("last_active_at"),
-        F.datediff(utc_date("last_active_at"), utc_date("first_active_at")).cast("int").alias("account_age_days"),
+        activity_span_days("first_active_at", "last_active_at").alias("account_age_days"),
     )
 
 
@@ -214,6 +213,6 @@ def holder_filter(wallets: DataFrame, balance_col: str = "current_balance") -> D
     return wallets.where(F.col(balance_col) > 0)
 
 
-def active_holders(wallets: DataFrame) -> Column:
-    """Aggregate expression: number of rows with a positive current balance."""
+def active_holder_count() -> Column:
+    """Aggregate expression: number of wallet rows with a positive current balance."""
     return F.count_if(F.col("current_balance") > 0).cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, TokenConfig
-from ledgerlens.operators import activity, compliance, concentration, supply
+from ledgerlens.operators import activity, compliance, concentration, supply, wallets
 from ledgerlens.plans.models import LedgerModels
 
 _MONEY = "decimal(38,6)"
@@ -41,7 +41,7 @@ def supply_kpis(supply_metrics: DataFrame, dims: DataFrame, n: int = 7) -> DataF
         F.coalesce(F.sum("daily_minted_amount"), _zero()).cast(_MONEY).alias("weekly_minted"),
         F.coalesce(F.sum("daily_burned_amount"), _zero()).cast(_MONEY).alias("weekly_burned"),
     )
-    holders = dims.agg(F.count_if(F.col("current_balance") > 0).cast("long").alias("active_holders"))
+    holders = dims.agg(wallets.active_holder_count().alias("active_holders"))
     row = _one_row_join(_one_row_join(weekly, latest), holders)
     return row.select(
         F.coalesce("_supply", _zero()).cast(_MONEY).alias("current_supply"),
@@ -134,7 +134,7 @@ def report_snapshot(models: LedgerModels, top_n: int = 50, k: int = 5) -> DataFr
         F.col("burned_7d").alias("supply_7d_burn_total"),
         F.col("net_change_mean").alias("supply_7d_net_avg"),
     )
-    holders = models.dim_wallets.agg(F.count_if(F.col("current_balance") > 0).cast("long").alias("active_holders"))
+    holders = models.dim_wallets.agg(wallets.active_holder_count().alias("active_holders"))
     leaders = conc.where(F.col("balance_rank") <= top_n)
     weighted = F.col("balance_rank").cast("decimal(20,0)") * F.col("balance")
     top_stats = leaders.agg(
