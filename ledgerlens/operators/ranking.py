@@ -7,6 +7,12 @@ ranges), sorted inside each partition, and numbered locally. A second, tiny
 aggregate counts rows per partition; its running sum is each partition's
 offset. The offsets table has one row per partition (bounded by the
 partition count, not the data), so broadcasting it is safe.
+
+The numbered rows are written once with ``checkpoint()`` (to the cluster's
+shared checkpoint folder) before the two reads. Range bounds come from
+sampling rows in arrival order, so two independent evaluations could pick
+different bounds; reading one materialized copy keeps the per-partition counts
+and the rows consistent, also when executors are lost and tasks rerun.
 """
 
 from __future__ import annotations
@@ -32,6 +38,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         F.shiftrightunsigned("_row_id", _LOCAL_BITS).alias("_part"),
         F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_local"),
     )
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

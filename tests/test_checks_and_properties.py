@@ -182,10 +182,10 @@ def test_balances_are_conserved(spark):
     assert total == initial
 
 
-def test_plans_use_no_python_and_rank_by_range(spark):
+def test_plans_use_no_python_and_read_the_materialized_rank(spark):
     models = LedgerModels.from_tables(spark, data_dir("sf0.001"))
     plan = models.wallet_concentration._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    assert "ExistingRDD" in plan
     for df in (models.transfers, models.wallet_concentration, models.daily_transfer_metrics, models.large_transactions):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text and "PythonUDF" not in text
