@@ -15,11 +15,21 @@ from ledgerlens.schemas import RAW_LOG_COLUMNS, RAW_LOGS
 
 
 def read_raw_logs(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Raw logs with the declared eleven-column schema; fails when a path is missing."""
+    """Raw logs with the declared eleven-column schema; fails when a path is missing.
+
+    Decoding is CPU-bound, so when the scan yields fewer splits than the
+    cluster has task slots (a few large files with one row group each), the
+    rows are spread round-robin over the slots before any decoding. A scan
+    that already has enough splits is left untouched.
+    """
     paths = [path] if isinstance(path, str) else list(path)
     if not paths:
         raise ValueError("no raw log path given")
-    return spark.read.schema(RAW_LOGS).parquet(*paths).select(*RAW_LOG_COLUMNS)
+    logs = spark.read.schema(RAW_LOGS).parquet(*paths).select(*RAW_LOG_COLUMNS)
+    slots = spark.sparkContext.defaultParallelism
+    if logs.rdd.getNumPartitions() < slots:
+        logs = logs.repartition(slots)
+    return logs
 
 
 def write_raw_logs(logs: DataFrame, path: str) -> None:
