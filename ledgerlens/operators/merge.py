@@ -7,7 +7,9 @@ transfer date a row had when its id was first stored. A merge
 2. finds which stored partitions hold the batch's ids (a two-column scan of
    ``transfer_id`` and ``ledger_date``) and gives new ids their own date,
 3. rewrites only those partitions: their rows plus the batch, again one row
-   per id by greatest ``block_number``, with dynamic partition overwrite.
+   per id by greatest ``block_number``, with dynamic partition overwrite. The
+   rows are range-clustered by (partition, id) first, so each task writes
+   few partitions and no task holds a whole day.
 
 Because an id never changes partition, a rewritten partition never loses all
 of its ids, so partition overwrite can never leave a stale copy behind. The
@@ -60,7 +62,7 @@ def merge_transfers(spark: SparkSession, path: str, batch: DataFrame) -> None:
     incoming = latest_per_id(batch.select(*TRANSFER_COLUMNS).where(F.col("transfer_id").isNotNull()))
     stored = _read_stored(spark, path)
     if stored is None:
-        first = incoming.withColumn(PARTITION, F.col("transfer_date"))
+        first = incoming.withColumn(PARTITION, F.col("transfer_date")).repartitionByRange(PARTITION, "transfer_id")
         first.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
         return
 
@@ -71,7 +73,8 @@ def merge_transfers(spark: SparkSession, path: str, batch: DataFrame) -> None:
     touched = placed.select(PARTITION).distinct()
     affected = stored.join(touched, PARTITION, "left_semi")
     merged = latest_per_id(affected.unionByName(placed.select(*TRANSFER_COLUMNS, PARTITION)))
-    staged = merged.checkpoint(eager=True)
+    clustered = merged.repartitionByRange(PARTITION, "transfer_id")
+    staged = clustered.checkpoint(eager=True)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

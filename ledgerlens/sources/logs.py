@@ -19,8 +19,10 @@ def read_raw_logs(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
 
     Decoding is CPU-bound, so when the scan yields fewer splits than the
     cluster has task slots (a few large files with one row group each), the
-    rows are spread round-robin over the slots before any decoding. A scan
-    that already has enough splits is left untouched.
+    rows are range-partitioned on the block number over the slots before any
+    decoding: every task gets a contiguous block span, so a later write
+    partitioned by date still produces few files per date. A scan that already
+    has enough splits is left untouched.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if not paths:
@@ -28,7 +30,7 @@ def read_raw_logs(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     logs = spark.read.schema(RAW_LOGS).parquet(*paths).select(*RAW_LOG_COLUMNS)
     slots = spark.sparkContext.defaultParallelism
     if logs.rdd.getNumPartitions() < slots:
-        logs = logs.repartition(slots)
+        logs = logs.repartitionByRange(slots, "blockNumber")
     return logs
 
 
