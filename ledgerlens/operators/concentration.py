@@ -189,13 +189,15 @@ def balance_intervals(daily_balances: DataFrame, opening_by_wallet: DataFrame, d
     return spans.unionByName(before).where(F.col("start_idx") < F.col("end_idx"))
 
 
-def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per ledger day: holders, held supply, top-10 share and Gini of end-of-day balances.
+def daily_holder_concentration_expanded(
+    daily_balances: DataFrame, opening_by_wallet: DataFrame, transfers: DataFrame
+) -> DataFrame:
+    """Per ledger day: holders, held supply, top-10 share and Gini, by expanding holders onto days.
 
     Holder intervals are expanded onto the ledger days they cover, then ranked
     within each day by the distributed global rank over ``(day, balance desc,
-    address)``: a day's rank is its global position minus the rows of earlier
-    days. Nothing groups a whole day into one task.
+    address)``. Exact and distributed, but its rows grow with holders x days;
+    ``daily_holder_concentration`` computes the same without the expansion.
     """
     days = ledger_days(transfers)
     holding = balance_intervals(daily_balances, opening_by_wallet, days).where(F.col("balance") > 0)
@@ -229,3 +231,110 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
         .alias("top10_share"),
         gini_expr(count, held, F.col("_weighted")).alias("gini"),
     )
+
+
+_TOP_K = 10
+_MICRO = 10**6
+
+
+def _sweep_bucket():
+    """Per-bucket sweep over ledger days, exact in integer millionths.
+
+    For the holders of one value bucket alive on day d (ascending values
+    x_0..x_{m-1}) it emits the count m, the sum U, the within-bucket pair sum
+    S = sum over pairs of min(x_i, x_j) = sum_p x_p * (m - 1 - p), and the
+    bucket's ten largest values.
+    """
+    from decimal import Decimal
+
+    import numpy as np
+    import pandas as pd
+
+    def to_money(units: int) -> Decimal:
+        return Decimal(units).scaleb(-6)
+
+    def run(batches):
+        frames = list(batches)
+        if not frames:
+            return
+        part = pd.concat(frames, ignore_index=True)
+        if part.empty:
+            return
+        units = np.array([int(v.scaleb(6)) for v in part["balance"]], dtype=object)
+        order = np.array(sorted(range(len(units)), key=units.__getitem__), dtype=np.int64)
+        units = units[order]
+        start = part["start_idx"].to_numpy(dtype=np.int64)[order]
+        end = part["end_idx"].to_numpy(dtype=np.int64)[order]
+        bucket = int(part["_bucket"].iloc[0])
+        rows = []
+        for day in range(int(start.min()), int(end.max())):
+            alive = np.flatnonzero((start <= day) & (end > day))
+            m = len(alive)
+            if m == 0:
+                continue
+            xs = units[alive]
+            prefix = np.cumsum(xs)
+            total = int(prefix[-1])
+            pairs = int(prefix[:-1].sum()) if m > 1 else 0
+            top = [to_money(int(v)) for v in xs[-_TOP_K:][::-1]]
+            rows.append((bucket, day, m, to_money(total), to_money(pairs), top))
+        if rows:
+            yield pd.DataFrame(rows, columns=["_bucket", "day_idx", "m", "u", "s", "top"])
+
+    return run
+
+
+def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per ledger day: holders, held supply, top-10 share and Gini of end-of-day balances.
+
+    ``W = sum(rank * balance) = T + sum over holder pairs of min(x_i, x_j)``,
+    and the pair sum splits over value-ordered buckets: pairs inside a bucket,
+    plus, for every bucket, its sum times the holders in higher buckets. The
+    holder intervals are range-partitioned by (balance, address) so each
+    partition is one bucket of bounded size; one pandas pass per bucket sweeps
+    the days with exact integers and emits one row per (bucket, day). Spark
+    adds the cross-bucket terms with windows over at most one row per bucket
+    and day. Nothing is expanded to holders x days, and no task holds a whole
+    day.
+    """
+    days = ledger_days(transfers)
+    holding = balance_intervals(daily_balances, opening_by_wallet, days).where(F.col("balance") > 0)
+    buckets = holding.repartitionByRange(F.col("balance"), F.col("wallet_address").asc_nulls_last()).withColumn(
+        "_bucket", F.spark_partition_id()
+    )
+    schema = (
+        "_bucket int, day_idx int, m long, u decimal(38,6), s decimal(38,6), top array<decimal(38,6)>"
+    )
+    per_bucket = buckets.select("_bucket", "start_idx", "end_idx", "balance").mapInPandas(
+        _sweep_bucket(), schema
+    )
+    higher = Window.partitionBy("day_idx").orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    with_above = per_bucket.withColumn("_above", F.coalesce(F.sum("m").over(higher), F.lit(0)))
+    stats = with_above.groupBy("day_idx").agg(
+        F.sum("m").alias("holder_count"),
+        F.sum("u").cast(_MONEY).alias("held_supply"),
+        F.sum(F.col("s") + F.col("u") * F.col("_above").cast("decimal(20,0)")).alias("_pairs"),
+    )
+    tops = per_bucket.select("day_idx", F.explode("top").alias("v"))
+    best = Window.partitionBy("day_idx").orderBy(F.col("v").desc())
+    top10 = (
+        tops.withColumn("_r", F.row_number().over(best))
+        .where(F.col("_r") <= _TOP_K)
+        .groupBy("day_idx")
+        .agg(F.sum("v").alias("_top10"))
+    )
+    joined = days.join(stats, "day_idx", "left").join(top10, "day_idx", "left")
+    held = F.coalesce(F.col("held_supply"), _zero()).cast(_MONEY)
+    count = F.coalesce(F.col("holder_count"), F.lit(0)).cast("long")
+    weighted = held + F.coalesce(F.col("_pairs"), _zero())
+    return joined.select(
+        "transfer_date",
+        count.alias("holder_count"),
+        held.alias("held_supply"),
+        F.when(held > 0, F.col("_top10").cast("double") / held.cast("double") * 100.0)
+        .otherwise(F.lit(0.0))
+        .alias("top10_share"),
+        gini_expr(count, held, weighted).alias("gini"),
+    )

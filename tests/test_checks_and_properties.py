@@ -195,3 +195,16 @@ def test_gini_bounds(spark):
     kpis = concentration.concentration_kpis(LedgerModels.from_tables(spark, data_dir("sf0.01")).wallet_concentration)
     row = kpis.collect()[0]
     assert 0.0 <= row.gini <= 1.0 - 1.0 / row.holder_count
+
+
+def test_holder_sweep_equals_day_expansion(spark):
+    from helpers import rows_of
+
+    from ledgerlens.operators import wallets
+
+    models = LedgerModels.from_tables(spark, data_dir("odd"))
+    daily = wallets.wallet_daily_balances(models.transfers, models.opening_rows)
+    opening = wallets.opening_by_wallet(models.opening_rows)
+    sweep = concentration.daily_holder_concentration(daily, opening, models.transfers)
+    expanded = concentration.daily_holder_concentration_expanded(daily, opening, models.transfers)
+    assert rows_of(sweep.collect()) == rows_of(expanded.collect())
