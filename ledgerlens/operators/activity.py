@@ -144,3 +144,22 @@ def approx_daily_active_addresses(transfers: DataFrame, lg_config_k: int = 14) -
             F.hll_sketch_estimate(F.hll_union("_s", "_r", True)).cast("double").alias("est_active"),
         )
     )
+
+
+def hourly_transfer_activity(transfers: DataFrame) -> DataFrame:
+    """Per UTC weekday (1 = Sunday .. 7 = Saturday) and hour: transfer count, volume and active days.
+
+    The activity heatmap: one partially aggregated pass, at most 168 groups.
+    """
+    seconds = F.unix_seconds("block_timestamp")
+    hour = (F.pmod(seconds, F.lit(86_400)) / 3600).cast("int")
+    weekday = F.dayofweek(F.date_from_unix_date(F.floor(seconds / 86_400).cast("int")))
+    return (
+        transfers.where(F.col("block_timestamp").isNotNull())
+        .groupBy(weekday.alias("weekday"), hour.alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("transfer_count"),
+            F.coalesce(F.sum("amount"), F.lit(0).cast(_MONEY)).cast(_MONEY).alias("total_volume"),
+            F.count_distinct("transfer_date").cast("long").alias("active_days"),
+        )
+    )

@@ -88,3 +88,36 @@ def top_transfers(large: DataFrame, k: int = 20) -> DataFrame:
         "amount",
         "size_tier",
     )
+
+
+def large_transfer_counterparties(large: DataFrame) -> DataFrame:
+    """Per label: large transfers sent and received, by count and volume (label fan-out as it stands).
+
+    Each large row is one sent row for its sender label and one received row
+    for its receiver label, folded by one partially aggregated ``groupBy``.
+    """
+    zero = F.lit(0).cast("decimal(38,6)")
+    none = F.lit(None).cast("decimal(38,6)")
+    amount = F.col("amount")
+    sides = F.array(
+        F.struct(
+            F.col("from_label").alias("label"),
+            F.lit(1).alias("sent"),
+            amount.alias("sent_volume"),
+            F.lit(0).alias("received"),
+            none.alias("received_volume"),
+        ),
+        F.struct(
+            F.col("to_label").alias("label"),
+            F.lit(0).alias("sent"),
+            none.alias("sent_volume"),
+            F.lit(1).alias("received"),
+            amount.alias("received_volume"),
+        ),
+    )
+    return large.select(F.inline(sides)).groupBy("label").agg(
+        F.sum("sent").cast("long").alias("sent_count"),
+        F.coalesce(F.sum("sent_volume"), zero).cast("decimal(38,6)").alias("sent_volume"),
+        F.sum("received").cast("long").alias("received_count"),
+        F.coalesce(F.sum("received_volume"), zero).cast("decimal(38,6)").alias("received_volume"),
+    )

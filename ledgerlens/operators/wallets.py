@@ -216,3 +216,34 @@ def holder_filter(wallets: DataFrame, balance_col: str = "current_balance") -> D
 def active_holder_count() -> Column:
     """Aggregate expression: number of wallet rows with a positive current balance."""
     return F.count_if(F.col("current_balance") > 0).cast("long")
+
+
+def holder_churn(daily_balances: DataFrame, opening: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Per ledger day: wallets that became holders and wallets that stopped holding.
+
+    A wallet's balance before an active day is its previous active day's
+    end-of-day balance, or its opening balance before its first one. Only
+    active days can change a balance, so the lag is per wallet (a window
+    partitioned by wallet over its active days).
+    """
+    start = opening_by_wallet(opening)
+    previous = Window.partitionBy("wallet_address").orderBy("transfer_date")
+    with_before = daily_balances.join(start, "wallet_address", "left").select(
+        "transfer_date",
+        F.coalesce(
+            F.lag("end_of_day_balance").over(previous), F.col("opening"), _zero()
+        ).alias("before"),
+        F.col("end_of_day_balance").alias("after"),
+    )
+    changes = with_before.groupBy("transfer_date").agg(
+        F.count_if((F.col("before") <= 0) & (F.col("after") > 0)).cast("long").alias("new_holders"),
+        F.count_if((F.col("before") > 0) & (F.col("after") <= 0)).cast("long").alias("exited_holders"),
+    )
+    days = transfers.where(F.col("transfer_date").isNotNull()).select("transfer_date").distinct()
+    zero = F.lit(0).cast("long")
+    return days.join(changes, "transfer_date", "left").select(
+        "transfer_date",
+        F.coalesce("new_holders", zero).alias("new_holders"),
+        F.coalesce("exited_holders", zero).alias("exited_holders"),
+        (F.coalesce("new_holders", zero) - F.coalesce("exited_holders", zero)).alias("net_holder_change"),
+    )

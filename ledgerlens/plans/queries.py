@@ -277,3 +277,21 @@ def check_unique_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _shared_models(spark, tables_dir)
     return quality.quality_report({name: getattr(m, name) for name in quality.DECLARED_CHECKS})
+
+
+# further views of the same ledger
+def hourly_transfer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers per UTC weekday and hour: the activity heatmap."""
+    return activity.hourly_transfer_activity(_models(spark, tables_dir).transfers)
+
+
+def holder_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallets becoming and ceasing to be holders, per ledger day."""
+    m = _models(spark, tables_dir)
+    daily = wallets.wallet_daily_balances(m.transfers, m.opening_rows)
+    return wallets.holder_churn(daily, m.opening_rows, m.transfers)
+
+
+def large_transfer_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large-transfer counts and volumes sent and received per counterparty label."""
+    return compliance.large_transfer_counterparties(_models(spark, tables_dir).large_transactions)

@@ -669,6 +669,50 @@ QUALITY_REPORT = _q(
     "SELECT model, check_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM checks",
 )
 
+HOURLY_TRANSFER_ACTIVITY = _q(
+    LEDGER_CTES,
+    """SELECT CAST(dayofweek(CAST(block_timestamp AS DATE)) + 1 AS INTEGER) AS weekday,
+  CAST(hour(block_timestamp) AS INTEGER) AS hour_of_day,
+  CAST(count(*) AS BIGINT) AS transfer_count,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS total_volume,
+  CAST(count(DISTINCT transfer_date) AS BIGINT) AS active_days
+FROM transfers WHERE block_timestamp IS NOT NULL GROUP BY 1, 2""",
+)
+
+HOLDER_CHURN = (
+    WALLET_DAILY_BALANCES.replace("\nSELECT d.wallet_address,", ",\nbalances AS (SELECT d.wallet_address,", 1)
+    + """),
+days AS (SELECT DISTINCT transfer_date FROM transfers WHERE transfer_date IS NOT NULL),
+steps AS (
+  SELECT b.transfer_date,
+    coalesce(lag(b.end_of_day_balance) OVER (PARTITION BY b.wallet_address ORDER BY b.transfer_date), o.opening, 0) AS before,
+    b.end_of_day_balance AS after
+  FROM balances b LEFT JOIN opening_sum o USING (wallet_address)
+),
+changes AS (
+  SELECT transfer_date, count(*) FILTER (WHERE before <= 0 AND after > 0) AS n_in,
+    count(*) FILTER (WHERE before > 0 AND after <= 0) AS n_out
+  FROM steps GROUP BY transfer_date
+)
+SELECT y.transfer_date, CAST(coalesce(n_in, 0) AS BIGINT) AS new_holders,
+  CAST(coalesce(n_out, 0) AS BIGINT) AS exited_holders,
+  CAST(coalesce(n_in, 0) - coalesce(n_out, 0) AS BIGINT) AS net_holder_change
+FROM days y LEFT JOIN changes USING (transfer_date)"""
+)
+
+LARGE_TRANSFER_COUNTERPARTIES = _q(
+    COMPLIANCE_CTES,
+    """SELECT label, CAST(sum(sent) AS BIGINT) AS sent_count, CAST(coalesce(sum(sent_volume), 0) AS DECIMAL(38,6)) AS sent_volume,
+  CAST(sum(received) AS BIGINT) AS received_count,
+  CAST(coalesce(sum(received_volume), 0) AS DECIMAL(38,6)) AS received_volume
+FROM (
+  SELECT from_label AS label, 1 AS sent, amount AS sent_volume, 0 AS received, CAST(NULL AS DECIMAL(38,6)) AS received_volume
+  FROM large_transactions
+  UNION ALL
+  SELECT to_label, 0, NULL, 1, amount FROM large_transactions
+) GROUP BY label""",
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_transfer_logs": DECODE_TRANSFER_LOGS,
     "filter_transfer_logs": FILTER_TRANSFER_LOGS,
@@ -721,6 +765,9 @@ REFERENCE_SQL: dict[str, str] = {
     "split_dense_ranges": SPLIT_DENSE_RANGES,
     "quality_report": QUALITY_REPORT,
     "stream_wallet_balances": STREAM_WALLET_BALANCES,
+    "hourly_transfer_activity": HOURLY_TRANSFER_ACTIVITY,
+    "holder_churn": HOLDER_CHURN,
+    "large_transfer_counterparties": LARGE_TRANSFER_COUNTERPARTIES,
     "stream_stage_transfers": STAGE_TRANSFERS,
     "stream_restart_from_checkpoint": STAGE_TRANSFERS,
     "stream_large_transactions": LARGE_TRANSACTIONS,
