@@ -294,8 +294,9 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
     partition is one bucket of bounded size; one pandas pass per bucket sweeps
     the days with exact integers and emits one row per (bucket, day). Spark
     adds the cross-bucket terms with windows over at most one row per bucket
-    and day. Nothing is expanded to holders x days, and no task holds a whole
-    day.
+    and day; the day's ten largest balances come from the buckets' own top
+    tens (at most ten per bucket) in the same aggregate. Nothing is expanded to
+    holders x days, and no task holds a whole day.
     """
     days = ledger_days(transfers)
     holding = balance_intervals(daily_balances, opening_by_wallet, days).where(F.col("balance") > 0)
@@ -316,16 +317,13 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
         F.sum("m").alias("holder_count"),
         F.sum("u").cast(_MONEY).alias("held_supply"),
         F.sum(F.col("s") + F.col("u") * F.col("_above").cast("decimal(20,0)")).alias("_pairs"),
+        F.flatten(F.collect_list("top")).alias("_tops"),
     )
-    tops = per_bucket.select("day_idx", F.explode("top").alias("v"))
-    best = Window.partitionBy("day_idx").orderBy(F.col("v").desc())
-    top10 = (
-        tops.withColumn("_r", F.row_number().over(best))
-        .where(F.col("_r") <= _TOP_K)
-        .groupBy("day_idx")
-        .agg(F.sum("v").alias("_top10"))
-    )
-    joined = days.join(stats, "day_idx", "left").join(top10, "day_idx", "left")
+    leaders = F.slice(F.sort_array("_tops", asc=False), 1, _TOP_K)
+    stats = stats.withColumn(
+        "_top10", F.aggregate(leaders, _zero(), lambda acc, v: (acc + v).cast(_MONEY))
+    ).drop("_tops")
+    joined = days.join(stats, "day_idx", "left")
     held = F.coalesce(F.col("held_supply"), _zero()).cast(_MONEY)
     count = F.coalesce(F.col("holder_count"), F.lit(0)).cast("long")
     weighted = held + F.coalesce(F.col("_pairs"), _zero())
