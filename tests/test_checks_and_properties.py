@@ -6,7 +6,7 @@ import random
 from decimal import Decimal
 
 import pytest
-from conftest import data_dir
+from helpers import data_dir
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import data_dir
+from helpers import data_dir
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import merge

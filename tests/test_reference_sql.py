@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import data_dir
-from helpers import assert_same_rows, duck_over
+from helpers import assert_same_rows, data_dir, duck_over
 
 from ledgerlens.plans import queries
 from ledgerlens.plans.reference_sql import REFERENCE_SQL
