@@ -349,9 +349,10 @@ FROM (SELECT wallet_tier, CAST(count(*) AS BIGINT) AS wallet_count, CAST(sum(bal
 )
 TOP_WALLETS = _q(
     WALLET_CTES,
-    """SELECT CAST(row_number() OVER (ORDER BY current_balance DESC, wallet_address ASC, wallet_label ASC) AS INTEGER) AS position,
+    """SELECT CAST(row_number() OVER (ORDER BY current_balance DESC, wallet_address ASC NULLS LAST, wallet_label ASC)
+    AS INTEGER) AS position,
   wallet_address, wallet_label, wallet_tier, current_balance, total_tx_count, account_age_days
-FROM dim_wallets ORDER BY current_balance DESC, wallet_address ASC, wallet_label ASC LIMIT 20""",
+FROM dim_wallets ORDER BY current_balance DESC, wallet_address ASC NULLS LAST, wallet_label ASC LIMIT 20""",
 )
 
 _TOP_HOLDERS = """SELECT c.balance_rank, c.wallet_address, c.balance, c.share_pct, c.wallet_tier, d.wallet_label,

@@ -78,7 +78,7 @@ def health_kpis(counts: DataFrame, transfer_metrics: DataFrame) -> DataFrame:
 
 def top_wallets(dims: DataFrame, k: int = 20) -> DataFrame:
     """The k largest wallet rows by current balance, Unknown wallets included."""
-    order = [F.col("current_balance").desc(), F.col("wallet_address").asc(), F.col("wallet_label").asc()]
+    order = [F.col("current_balance").desc(), F.col("wallet_address").asc_nulls_last(), F.col("wallet_label").asc()]
     leaders = dims.orderBy(*order).limit(k)
     return leaders.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
