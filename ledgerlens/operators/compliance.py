@@ -121,3 +121,46 @@ def large_transfer_counterparties(large: DataFrame) -> DataFrame:
         F.sum("received").cast("long").alias("received_count"),
         F.coalesce(F.sum("received_volume"), zero).cast("decimal(38,6)").alias("received_volume"),
     )
+
+
+def exchange_net_flows(transfers: DataFrame, labels: DataFrame, pattern: str = "exchange") -> DataFrame:
+    """Per date and exchange label: tokens flowing in and out of the labelled wallets.
+
+    Exchange wallets are label rows whose label contains ``pattern`` (ignoring
+    case); repeated (address, label) lines count once. Each transfer is one
+    outflow row for its sender and one inflow row for its receiver, joined to
+    the (small) exchange set, then folded per (date, label) with partial
+    aggregation, so a hot exchange wallet is pre-aggregated on the map side.
+    """
+    money = "decimal(38,6)"
+    zero = F.lit(0).cast(money)
+    exchanges = (
+        labels.where(F.lower("label").contains(pattern.lower()))
+        .select(F.lower("address").alias("wallet_address"), F.col("label").alias("exchange_label"))
+        .distinct()
+    )
+    amount = F.coalesce(F.col("amount"), zero)
+    sides = F.array(
+        F.struct(
+            F.col("from_address").alias("wallet_address"),
+            zero.alias("inflow"),
+            amount.alias("outflow"),
+            F.lit(0).alias("n_in"),
+            F.lit(1).alias("n_out"),
+        ),
+        F.struct(
+            F.col("to_address").alias("wallet_address"),
+            amount.alias("inflow"),
+            zero.alias("outflow"),
+            F.lit(1).alias("n_in"),
+            F.lit(0).alias("n_out"),
+        ),
+    )
+    rows = transfers.select("transfer_date", F.inline(sides)).join(exchanges, "wallet_address")
+    return rows.groupBy("transfer_date", "exchange_label").agg(
+        F.sum("n_in").cast("long").alias("inflow_count"),
+        F.sum("inflow").cast(money).alias("inflow"),
+        F.sum("n_out").cast("long").alias("outflow_count"),
+        F.sum("outflow").cast(money).alias("outflow"),
+        (F.sum("inflow") - F.sum("outflow")).cast(money).alias("net_flow"),
+    )

@@ -295,3 +295,9 @@ def holder_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def large_transfer_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Large-transfer counts and volumes sent and received per counterparty label."""
     return compliance.large_transfer_counterparties(_models(spark, tables_dir).large_transactions)
+
+
+def exchange_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily inflow and outflow of wallets labelled as exchanges."""
+    m = _models(spark, tables_dir)
+    return compliance.exchange_net_flows(m.transfers, m.labels)

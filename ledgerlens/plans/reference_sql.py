@@ -714,6 +714,26 @@ FROM (
 ) GROUP BY label""",
 )
 
+EXCHANGE_NET_FLOWS = _q(
+    LEDGER_CTES
+    + """,
+exchanges AS (
+  SELECT DISTINCT lower(address) AS wallet_address, label AS exchange_label FROM wallet_labels
+  WHERE contains(lower(label), 'exchange')
+),
+sides AS (
+  SELECT transfer_date, from_address AS wallet_address, CAST(0 AS DECIMAL(38,6)) AS inflow,
+    coalesce(amount, 0) AS outflow, 0 AS n_in, 1 AS n_out FROM transfers
+  UNION ALL
+  SELECT transfer_date, to_address, coalesce(amount, 0), CAST(0 AS DECIMAL(38,6)), 1, 0 FROM transfers
+)""",
+    """SELECT transfer_date, exchange_label, CAST(sum(n_in) AS BIGINT) AS inflow_count,
+  CAST(sum(inflow) AS DECIMAL(38,6)) AS inflow, CAST(sum(n_out) AS BIGINT) AS outflow_count,
+  CAST(sum(outflow) AS DECIMAL(38,6)) AS outflow, CAST(sum(inflow) - sum(outflow) AS DECIMAL(38,6)) AS net_flow
+FROM sides JOIN exchanges USING (wallet_address)
+GROUP BY transfer_date, exchange_label""",
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_transfer_logs": DECODE_TRANSFER_LOGS,
     "filter_transfer_logs": FILTER_TRANSFER_LOGS,
@@ -769,6 +789,7 @@ REFERENCE_SQL: dict[str, str] = {
     "hourly_transfer_activity": HOURLY_TRANSFER_ACTIVITY,
     "holder_churn": HOLDER_CHURN,
     "large_transfer_counterparties": LARGE_TRANSFER_COUNTERPARTIES,
+    "exchange_net_flows": EXCHANGE_NET_FLOWS,
     "stream_stage_transfers": STAGE_TRANSFERS,
     "stream_restart_from_checkpoint": STAGE_TRANSFERS,
     "stream_large_transactions": LARGE_TRANSACTIONS,
