@@ -7,6 +7,7 @@ same tables as one clean run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,11 +49,16 @@ def quarantine_transfer_logs(
 ) -> DataFrame:
     """Split the kept Transfer rows: malformed ones to a quarantine, the rest decoded.
 
-    Returns the quarantine as read back: the raw columns plus ``reason``.
+    The kept rows feed two writes, so they are read from storage once and held
+    (memory, spilling to disk) until both writes finish. Returns the
+    quarantine as read back: the raw columns plus ``reason``.
     """
-    kept = decode.filter_logs(read_raw_logs(spark, raw_path), config)
-    decode.malformed_logs(kept).write.mode("overwrite").parquet(quarantine_path)
-    write_decoded(decode.decode_logs(decode.well_formed_logs(kept), config), decoded_path)
+    kept = decode.filter_logs(read_raw_logs(spark, raw_path), config).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        decode.malformed_logs(kept).write.mode("overwrite").parquet(quarantine_path)
+        write_decoded(decode.decode_logs(decode.well_formed_logs(kept), config), decoded_path)
+    finally:
+        kept.unpersist()
     return spark.read.schema(QUARANTINE).parquet(quarantine_path)
 
 

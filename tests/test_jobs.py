@@ -78,3 +78,12 @@ def test_stream_in_many_batches_matches_batch(spark, scratch_dir):
     ).awaitTermination()
     models = LedgerModels.from_tables(spark, data_dir("sf0.001"))
     assert _bag(ledger.read_summary_sink(spark, f"{scratch_dir}/summary")) == _bag(models.daily_transfer_summary)
+
+
+def test_quarantine_and_clean_rows_partition_the_kept_rows(spark, scratch_dir):
+    raw = f"{data_dir('odd')}/raw_logs.parquet"
+    quarantined = pipeline.quarantine_transfer_logs(spark, raw, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
+    clean = spark.read.parquet(f"{scratch_dir}/clean")
+    kept = LedgerModels.from_tables(spark, data_dir("odd")).kept_logs.count()
+    assert quarantined.count() + clean.count() == kept
+    assert clean.where(F.col("amount").isNull() | F.col("to_address").isNull()).count() == 0
