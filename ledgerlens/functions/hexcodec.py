@@ -44,11 +44,8 @@ def _all_hex(digits: Column) -> Column:
     return F.length(F.translate(digits, _HEX_CHARS, "")) == 0
 
 
-def hex_to_long(c: Column | str) -> Column:
-    """Hex text to a bigint; NULL, empty, ``0x`` and ``0x0`` give 0, non-hex gives NULL."""
-    c = _col(c)
-    digits = hex_digits(c)
-    sig = _significant(digits)
+def long_from_parts(c: Column, digits: Column, sig: Column) -> Column:
+    """``hex_to_long`` from the value, its digits and its significant digits, computed once upstream."""
     return (
         F.when(c.isNull() | (digits == ""), F.lit(0).cast("long"))
         .when(~_all_hex(digits) | (F.length(sig) > 16), F.lit(None).cast("long"))
@@ -57,6 +54,17 @@ def hex_to_long(c: Column | str) -> Column:
     )
 
 
+def hex_to_long(c: Column | str) -> Column:
+    """Hex text to a bigint; NULL, empty, ``0x`` and ``0x0`` give 0, non-hex gives NULL."""
+    c = _col(c)
+    digits = hex_digits(c)
+    return long_from_parts(c, digits, _significant(digits))
+
+
+def malformed_from_parts(data: Column, digits: Column, sig: Column) -> Column:
+    return data.isNotNull() & (~_all_hex(digits) | (F.length(sig) > MAX_AMOUNT_DIGITS))
+
+
 def amount_is_malformed(data: Column | str) -> Column:
     """True when the payload is present but not a hex number below 2^104.
 
@@ -64,20 +72,15 @@ def amount_is_malformed(data: Column | str) -> Column:
     """
     data = _col(data)
     digits = hex_digits(data)
-    return (
-        data.isNotNull()
-        & (~_all_hex(digits) | (F.length(_significant(digits)) > MAX_AMOUNT_DIGITS))
-    )
+    return malformed_from_parts(data, digits, _significant(digits))
 
 
-def base_units(data: Column | str) -> Column:
-    """The uint256 payload as an exact decimal(38,0) of base units, NULL when malformed.
+def units_from_parts(data: Column, digits: Column, sig: Column) -> Column:
+    """Exact decimal(38,0) base units from the payload and its (significant) digits.
 
     Payloads below 2^60 (15 significant digits, every realistic amount) take
     one ``conv`` to a bigint; wider ones are split into two limbs.
     """
-    data = _col(data)
-    sig = _significant(hex_digits(data))
     padded = F.lpad(sig, MAX_AMOUNT_DIGITS, "0")
     high = F.conv(F.substring(padded, 1, _HIGH_DIGITS), 16, 10).cast("decimal(38,0)")
     low = F.conv(F.substring(padded, _HIGH_DIGITS + 1, 16), 16, 10).cast("decimal(38,0)")
@@ -85,13 +88,31 @@ def base_units(data: Column | str) -> Column:
     narrow = F.conv(sig, 16, 10).cast("long").cast("decimal(38,0)")
     return (
         F.when(data.isNull(), F.lit(0).cast("decimal(38,0)"))
-        .when(amount_is_malformed(data), F.lit(None).cast("decimal(38,0)"))
+        .when(malformed_from_parts(data, digits, sig), F.lit(None).cast("decimal(38,0)"))
         .when(sig == "", F.lit(0).cast("decimal(38,0)"))
         .when(F.length(sig) <= 15, narrow)
         .otherwise(wide)
     )
 
 
+def base_units(data: Column | str) -> Column:
+    """The uint256 payload as an exact decimal(38,0) of base units, NULL when malformed."""
+    data = _col(data)
+    digits = hex_digits(data)
+    return units_from_parts(data, digits, _significant(digits))
+
+
+def amount_from_parts(data: Column, digits: Column, sig: Column, decimals: int = 6) -> Column:
+    scale = F.lit(Decimal(1).scaleb(-decimals))
+    return (units_from_parts(data, digits, sig) * scale).cast(MONEY)
+
+
+def hex_parts(c: str) -> tuple[Column, Column]:
+    """Digits and significant digits of a hex column, to compute once in a lower projection."""
+    digits = hex_digits(c)
+    return digits, _significant(digits)
+
+
 def token_amount(data: Column | str, decimals: int = 6) -> Column:
     """Payload base units divided by 10^decimals, exact, as decimal(38,6)."""
     scale = F.lit(Decimal(1).scaleb(-decimals))

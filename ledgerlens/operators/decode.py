@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, TokenConfig
 from ledgerlens.functions.hexcodec import (
+    amount_from_parts,
     amount_is_malformed,
+    hex_digits,
     hex_to_long,
-    token_amount,
+    long_from_parts,
     topic_address,
     utc_date_of_seconds,
 )
@@ -41,21 +43,41 @@ def filter_logs(logs: DataFrame, config: TokenConfig = DEFAULT) -> DataFrame:
     return logs.where(is_token_transfer(config))
 
 
+_HEX_FIELDS = ("blockNumber", "timeStamp", "logIndex", "data")
+
+
+def _with_hex_parts(logs: DataFrame) -> DataFrame:
+    """The raw row plus each hex field's digits and significant digits, computed once.
+
+    Kept as its own projection so the decoding expressions below reuse them
+    instead of re-deriving them inside every branch of their conditionals.
+    """
+    digits = [hex_digits(c).alias(f"_{c}_d") for c in _HEX_FIELDS]
+    with_digits = logs.select("transactionHash", "topics", *_HEX_FIELDS, *digits)
+    return with_digits.select(
+        "*", *[F.ltrim(F.col(f"_{c}_d"), F.lit("0")).alias(f"_{c}_s") for c in _HEX_FIELDS]
+    )
+
+
+def _long(c: str) -> Column:
+    return long_from_parts(F.col(c), F.col(f"_{c}_d"), F.col(f"_{c}_s"))
+
+
 def decoded_columns(config: TokenConfig = DEFAULT) -> list[Column]:
-    """The ten decoded columns as expressions over a raw log row."""
-    seconds = hex_to_long("timeStamp")
+    """The ten decoded columns, over a row that carries the hex parts of ``_with_hex_parts``."""
+    seconds = _long("timeStamp")
     from_address = topic_address("topics", 1)
     to_address = topic_address("topics", 2)
     zero = F.lit(config.zero_address)
     return [
-        hex_to_long("blockNumber").alias("block_number"),
+        _long("blockNumber").alias("block_number"),
         F.timestamp_seconds(seconds).alias("timestamp"),
         utc_date_of_seconds(seconds).alias("transfer_date"),
         F.col("transactionHash").alias("tx_hash"),
-        hex_to_long("logIndex").alias("log_index"),
+        _long("logIndex").alias("log_index"),
         from_address.alias("from_address"),
         to_address.alias("to_address"),
-        token_amount("data", config.decimals).alias("amount"),
+        amount_from_parts(F.col("data"), F.col("_data_d"), F.col("_data_s"), config.decimals).alias("amount"),
         F.coalesce(from_address == zero, F.lit(False)).alias("is_mint"),
         F.coalesce(to_address == zero, F.lit(False)).alias("is_burn"),
     ]
@@ -63,7 +85,7 @@ def decoded_columns(config: TokenConfig = DEFAULT) -> list[Column]:
 
 def decode_logs(logs: DataFrame, config: TokenConfig = DEFAULT) -> DataFrame:
     """Every raw row as one decoded row; undecodable fields become NULL instead of failing."""
-    return logs.select(*decoded_columns(config))
+    return _with_hex_parts(logs).select(*decoded_columns(config))
 
 
 def quarantine_reason() -> Column:
