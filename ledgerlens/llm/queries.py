@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import exact_dedup, length_buckets, personal_data, source_mixing
+from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing
+from ledgerlens.llm import toxicity as toxicity_model
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +34,18 @@ def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the weighted mix takes."""
     return source_mixing.source_mix(_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return simhash.near_groups(_table(spark, tables_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links and group of every embedding."""
+    return near_vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document."""
+    return toxicity_model.toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
