@@ -6,9 +6,11 @@ with production parameters and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing
+from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing, token_counts
 from ledgerlens.llm import toxicity as toxicity_model
 
 
@@ -49,3 +51,9 @@ def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document."""
     return toxicity_model.toxicity_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The byte-level BPE tokens of every document; the vocabulary file lies in ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return token_counts.token_counts(_table(spark, tables_dir, "documents"), file.read())
