@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing, token_counts
+from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
 
 
@@ -57,3 +58,8 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The byte-level BPE tokens of every document; the vocabulary file lies in ``TOKENIZER_DIR``."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         return token_counts.token_counts(_table(spark, tables_dir, "documents"), file.read())
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without passages that stand earlier."""
+    return passages.without_repeated_passages(_table(spark, tables_dir, "documents")).drop("kept_text")
