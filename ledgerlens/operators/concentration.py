@@ -245,13 +245,16 @@ def _sweep_bucket():
     S = sum over pairs of min(x_i, x_j) = sum_p x_p * (m - 1 - p), and the
     bucket's ten largest values.
     """
-    from decimal import Decimal
+    from decimal import Context, Decimal
 
     import numpy as np
     import pandas as pd
 
+    # The default context would round to 28 digits; balances have up to 38.
+    exact = Context(prec=60)
+
     def to_money(units: int) -> Decimal:
-        return Decimal(units).scaleb(-6)
+        return Decimal(units).scaleb(-6, exact)
 
     def run(batches):
         frames = list(batches)
@@ -260,7 +263,7 @@ def _sweep_bucket():
         part = pd.concat(frames, ignore_index=True)
         if part.empty:
             return
-        units = np.array([int(v.scaleb(6)) for v in part["balance"]], dtype=object)
+        units = np.array([int(v.scaleb(6, exact)) for v in part["balance"]], dtype=object)
         order = np.array(sorted(range(len(units)), key=units.__getitem__), dtype=np.int64)
         units = units[order]
         start = part["start_idx"].to_numpy(dtype=np.int64)[order]

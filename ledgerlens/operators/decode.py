@@ -59,13 +59,17 @@ def _with_hex_parts(logs: DataFrame) -> DataFrame:
     )
 
 
+#: The last second of the year 9999; later block times decode to NULL.
+LAST_SECOND = 253_402_300_799
+
+
 def _long(c: str) -> Column:
     return long_from_parts(F.col(c), F.col(f"_{c}_d"), F.col(f"_{c}_s"))
 
 
 def decoded_columns(config: TokenConfig = DEFAULT) -> list[Column]:
     """The ten decoded columns, over a row that carries the hex parts of ``_with_hex_parts``."""
-    seconds = _long("timeStamp")
+    seconds = F.when(_long("timeStamp").between(0, LAST_SECOND), _long("timeStamp"))
     from_address = topic_address("topics", 1)
     to_address = topic_address("topics", 2)
     zero = F.lit(config.zero_address)

@@ -45,7 +45,9 @@ def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     schema = T.StructType([*TRANSFERS.fields, T.StructField(PARTITION, T.DateType())])
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -71,7 +73,7 @@ def merge_transfers(spark: SparkSession, path: str, batch: DataFrame) -> None:
         PARTITION, F.coalesce(F.col(PARTITION), F.col("transfer_date"))
     )
     touched = placed.select(PARTITION).distinct()
-    affected = stored.join(touched, PARTITION, "left_semi")
+    affected = stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")
     merged = latest_per_id(affected.unionByName(placed.select(*TRANSFER_COLUMNS, PARTITION)))
     clustered = merged.repartitionByRange(PARTITION, "transfer_id")
     staged = clustered.checkpoint(eager=True)

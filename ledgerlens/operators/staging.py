@@ -20,7 +20,7 @@ def stage_transfers(decoded: DataFrame) -> DataFrame:
         F.col("timestamp").alias("block_timestamp"),
         F.col("transfer_date"),
         F.col("tx_hash"),
-        F.col("log_index").cast("int").alias("log_index"),
+        F.col("log_index").try_cast("int").alias("log_index"),
         F.lower("from_address").alias("from_address"),
         F.lower("to_address").alias("to_address"),
         F.col("amount").cast("decimal(38,6)").alias("amount"),

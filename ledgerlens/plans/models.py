@@ -17,14 +17,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, TokenConfig
 from ledgerlens.operators import activity, compliance, concentration, decode, staging, supply, wallets
+from ledgerlens.schemas import TRANSFERS
 from ledgerlens.sources.logs import read_raw_logs
 from ledgerlens.sources.seeds import initial_supply, opening_rows, read_labels, read_opening_balances
+from ledgerlens.sources.tables import read_mart
 
 
 class LedgerModels:
@@ -32,12 +33,12 @@ class LedgerModels:
 
     def __init__(
         self,
-        raw_logs: DataFrame,
+        raw_logs: DataFrame | None = None,
         labels: DataFrame | None = None,
         opening: DataFrame | None = None,
         config: TokenConfig = DEFAULT,
     ) -> None:
-        self.raw_logs = raw_logs
+        self._raw_logs = raw_logs
         self._labels = labels
         self._opening = opening
         self.config = config
@@ -67,6 +68,20 @@ class LedgerModels:
             config,
         )
 
+    @classmethod
+    def from_marts(cls, spark: SparkSession, config: TokenConfig = DEFAULT) -> LedgerModels:
+        """The published marts, for headlines and charts that need no raw logs."""
+        models = cls(config=config)
+        for mart in MARTS:
+            models.__dict__[mart] = read_mart(spark, mart)
+        return models
+
+    @property
+    def raw_logs(self) -> DataFrame:
+        if self._raw_logs is None:
+            raise ValueError("this model needs raw logs")
+        return self._raw_logs
+
     @property
     def labels(self) -> DataFrame:
         if self._labels is None:
@@ -136,32 +151,16 @@ class LedgerModels:
     def large_transactions(self) -> DataFrame:
         return compliance.large_transactions(self.transfers, self.labels, self.config)
 
-    def share(self) -> LedgerModels:
-        """Keep the staged ledger and wallet activity once for every model that reads them.
+    def store_transfers(self, folder: str) -> LedgerModels:
+        """Write the staged ledger once to ``folder`` for all models built from now on.
 
-        Reports and check suites read these two models from many branches;
-        Spark does not share such subplans by itself, so without this each
-        branch would scan and decode the raw logs again. The cache spills to
-        disk, and lost partitions are recomputed from lineage (both models are
-        deterministic). Call ``release()`` when the results have been consumed.
+        Reports and check suites read the ledger from many branches, and each would
+        decode the raw logs again.
         """
-        self.transfers.persist(StorageLevel.MEMORY_AND_DISK)
-        self.wallet_activity.persist(StorageLevel.MEMORY_AND_DISK)
+        self.transfers.write.parquet(folder)
+        self.__dict__["transfers"] = self.transfers.sparkSession.read.schema(TRANSFERS).parquet(folder)
         return self
 
-    def release(self) -> None:
-        """Drop what ``share()`` kept."""
-        for name in ("transfers", "wallet_activity"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
-    def model(self, name: str) -> DataFrame:
-        """A model by its published name."""
-        if name not in PUBLISHED_MODELS:
-            raise KeyError(name)
-        return getattr(self, name)
-
-
 # The ten published models, in build order; the last five are the marts.
 PUBLISHED_MODELS = (
     "decoded",

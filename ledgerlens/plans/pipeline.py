@@ -22,9 +22,6 @@ from ledgerlens.sources.tables import load_table, read_decoded, save_table, veri
 
 QUARANTINE = T.StructType([*RAW_LOGS.fields, T.StructField("reason", T.StringType())])
 
-# Models stored as tables; the others are published as views over the stored decoded files.
-STORED_MODELS = ("wallet_activity",) + MARTS
-
 
 def ingest_transfer_logs(
     spark: SparkSession, raw_path: str, decoded_path: str, config: TokenConfig = DEFAULT
@@ -80,10 +77,8 @@ def build_ledger_models(
     """The full batch run: decode, stage, build and publish every model, then run the checks.
 
     The decoded table is written partitioned by date and re-read, so every
-    model builds from stored files rather than re-decoding raw logs. Staging
-    and daily intermediates are views (cheap projections and per-day
-    aggregates); wallet activity, which two marts and the checks read, and the
-    five marts are stored tables. Returns ``(model row counts, quality report)``.
+    model builds from stored files rather than re-decoding raw logs. Each further
+    model is stored as a table once and read by those after it. Returns ``(model row counts, quality report)``.
     """
     out = out_dir.rstrip("/")
     ingest_transfer_logs(spark, raw_path, f"{out}/decoded", config)
@@ -96,15 +91,11 @@ def build_ledger_models(
 
     staged = LedgerModels(read_raw_logs(spark, raw_path), labels, opening, config)
     staged.__dict__["decoded"] = stored_decoded
+    stored_decoded.createOrReplaceTempView("decoded")
     published: dict[str, DataFrame] = {"decoded": stored_decoded}
     for model in PUBLISHED_MODELS[1:]:
-        frame = getattr(staged, model)
-        if model in STORED_MODELS:
-            save_table(frame, table_name(model), f"{out}/{model}")
-            stored = spark.table(table_name(model))
-        else:
-            frame.createOrReplaceTempView(model)
-            stored = spark.table(model)
+        save_table(getattr(staged, model), table_name(model), f"{out}/{model}")
+        stored = spark.table(table_name(model))
         staged.__dict__[model] = stored
         published[model] = stored
 

@@ -25,6 +25,7 @@ from ledgerlens.operators import (
 from ledgerlens.plans import pipeline, reports
 from ledgerlens.plans.models import LedgerModels
 from ledgerlens.session import run_dir
+from ledgerlens.sources.tables import publish
 
 
 def _models(spark: SparkSession, tables_dir: str) -> LedgerModels:
@@ -33,7 +34,12 @@ def _models(spark: SparkSession, tables_dir: str) -> LedgerModels:
 
 def _shared_models(spark: SparkSession, tables_dir: str) -> LedgerModels:
     """Models for queries that read the ledger from several branches: decode it once."""
-    return LedgerModels.from_tables(spark, tables_dir).share()
+    return _models(spark, tables_dir).store_transfers(f"{run_dir(spark, 'shared')}/transfers")
+
+
+def _published(spark: SparkSession, tables_dir: str, mart: str) -> DataFrame:
+    """Rebuild one mart, publish it as a table of its name and return that table."""
+    return publish(getattr(_models(spark, tables_dir), mart), mart, "table", f"{run_dir(spark, 'mart')}/{mart}")
 
 
 def _raw_path(tables_dir: str) -> str:
@@ -120,7 +126,7 @@ def supply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_supply_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _models(spark, tables_dir).daily_supply_metrics
+    return _published(spark, tables_dir, "daily_supply_metrics")
 
 
 def supply_growth_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +157,7 @@ def daily_transfer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_transfer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _models(spark, tables_dir).daily_transfer_metrics
+    return _published(spark, tables_dir, "daily_transfer_metrics")
 
 
 def trailing_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,15 +174,15 @@ def wallet_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _models(spark, tables_dir).dim_wallets
+    return _published(spark, tables_dir, "dim_wallets")
 
 
 def wallet_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _shared_models(spark, tables_dir).wallet_concentration
+    return _published(spark, tables_dir, "wallet_concentration")
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return concentration.tier_distribution(_shared_models(spark, tables_dir).wallet_concentration)
+    return concentration.tier_distribution(_models(spark, tables_dir).wallet_concentration)
 
 
 def top_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +195,7 @@ def top_holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concentration_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return concentration.concentration_kpis(_shared_models(spark, tables_dir).wallet_concentration)
+    return concentration.concentration_kpis(_models(spark, tables_dir).wallet_concentration)
 
 
 def wallet_daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +211,7 @@ def daily_holder_concentration(spark: SparkSession, tables_dir: str) -> DataFram
 
 # compliance and reports
 def large_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _models(spark, tables_dir).large_transactions
+    return _published(spark, tables_dir, "large_transactions")
 
 
 def threshold_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

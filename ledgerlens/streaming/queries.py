@@ -1,7 +1,6 @@
 """Streaming queries over a folder of input tables, run to completion.
 
-Each function streams ``raw_logs`` from the folder (files named
-``raw_logs*.parquet``), drives the stream until everything available has been
+Each function streams ``raw_logs.parquet``, one file or a folder of part files, drives the stream until everything available has been
 processed (``availableNow``), and returns what the sink holds. Sinks and
 checkpoints live in a fresh folder under the session's shared checkpoint folder.
 """
@@ -14,11 +13,10 @@ from ledgerlens.session import run_dir
 from ledgerlens.sources.seeds import initial_supply, opening_rows, read_labels, read_opening_balances
 from ledgerlens.streaming import ledger
 
-RAW_GLOB = "raw_logs*.parquet"
-
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ledger.raw_log_stream(spark, tables_dir, RAW_GLOB)
+    # Given as a pattern, the table may be one file; a plain path has to be a folder.
+    return ledger.raw_log_stream(spark, f"{tables_dir.rstrip('/')}/raw_logs.parque[t]")
 
 
 def stream_stage_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
