@@ -163,3 +163,32 @@ def hourly_transfer_activity(transfers: DataFrame) -> DataFrame:
             F.count_distinct("transfer_date").cast("long").alias("active_days"),
         )
     )
+
+
+def adjusted_volume(ledger: DataFrame) -> DataFrame:
+    """Daily volume without tokens that only pass through a wallet within one transaction.
+
+    Within a transaction, each address counts with what it receives minus what it sends;
+    the positive ones add up to the transaction's net volume. ``ledger`` holds one row per
+    transfer id.
+    """
+    zero = F.lit(0).cast(_MONEY)
+    amount = F.coalesce(F.col("amount"), zero)
+    sides = F.array(
+        F.struct(F.col("from_address").alias("address"), zero.alias("received"), amount.alias("sent")),
+        F.struct(F.col("to_address").alias("address"), amount.alias("received"), zero.alias("sent")),
+    )
+    regular = ledger.where((F.col("transfer_type") == "transfer") & F.col("transfer_date").isNotNull())
+    net = (
+        regular.select("transfer_date", "tx_hash", F.inline(sides))
+        .groupBy("transfer_date", "tx_hash", "address")
+        .agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"))
+    )
+    per_transaction = net.groupBy("transfer_date", "tx_hash").agg(
+        F.sum("received").alias("gross"), F.sum(F.greatest(F.col("received") - F.col("sent"), zero)).alias("net")
+    )
+    return per_transaction.groupBy("transfer_date").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("gross").cast(_MONEY).alias("gross_volume"),
+        F.sum("net").cast(_MONEY).alias("net_volume"),
+    )

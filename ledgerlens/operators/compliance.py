@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT, TokenConfig
 from ledgerlens.functions.ledger import label_or_unknown, size_tier
+from ledgerlens.operators.supply import daily_mints_burns
+from ledgerlens.operators.wallets import opening_by_wallet, wallet_daily_balances
 
 LARGE_COLUMNS = (
     "transfer_id",
@@ -123,22 +125,24 @@ def large_transfer_counterparties(large: DataFrame) -> DataFrame:
     )
 
 
+def exchange_wallets(labels: DataFrame, pattern: str = "exchange") -> DataFrame:
+    """Distinct (wallet_address, exchange_label) of label rows that contain ``pattern``, ignoring case."""
+    return (
+        labels.where(F.lower("label").contains(pattern.lower()))
+        .select(F.lower("address").alias("wallet_address"), F.col("label").alias("exchange_label"))
+        .distinct()
+    )
+
+
 def exchange_net_flows(transfers: DataFrame, labels: DataFrame, pattern: str = "exchange") -> DataFrame:
     """Per date and exchange label: tokens flowing in and out of the labelled wallets.
 
-    Exchange wallets are label rows whose label contains ``pattern`` (ignoring
-    case); repeated (address, label) lines count once. Each transfer is one
-    outflow row for its sender and one inflow row for its receiver, joined to
-    the (small) exchange set, then folded per (date, label) with partial
-    aggregation, so a hot exchange wallet is pre-aggregated on the map side.
+    Each transfer is one outflow row for its sender and one inflow row for its receiver.
+    They are folded per date and wallet before they meet the labels, so a hot exchange
+    wallet reaches the join as one row a day.
     """
     money = "decimal(38,6)"
     zero = F.lit(0).cast(money)
-    exchanges = (
-        labels.where(F.lower("label").contains(pattern.lower()))
-        .select(F.lower("address").alias("wallet_address"), F.col("label").alias("exchange_label"))
-        .distinct()
-    )
     amount = F.coalesce(F.col("amount"), zero)
     sides = F.array(
         F.struct(
@@ -156,11 +160,90 @@ def exchange_net_flows(transfers: DataFrame, labels: DataFrame, pattern: str = "
             F.lit(0).alias("n_out"),
         ),
     )
-    rows = transfers.select("transfer_date", F.inline(sides)).join(exchanges, "wallet_address")
-    return rows.groupBy("transfer_date", "exchange_label").agg(
+    folded = (
+        transfers.select("transfer_date", F.inline(sides))
+        .groupBy("transfer_date", "wallet_address")
+        .agg(*[F.sum(c).alias(c) for c in ("n_in", "inflow", "n_out", "outflow")])
+    )
+    return folded.join(exchange_wallets(labels, pattern), "wallet_address").groupBy("transfer_date", "exchange_label").agg(
         F.sum("n_in").cast("long").alias("inflow_count"),
         F.sum("inflow").cast(money).alias("inflow"),
         F.sum("n_out").cast("long").alias("outflow_count"),
         F.sum("outflow").cast(money).alias("outflow"),
         (F.sum("inflow") - F.sum("outflow")).cast(money).alias("net_flow"),
     )
+
+
+def exchange_concentration(
+    transfers: DataFrame, labels: DataFrame, opening: DataFrame, initial_supply: DataFrame, pattern: str = "exchange"
+) -> DataFrame:
+    """Per ledger day: what labelled exchanges hold at its end, and their share of circulating supply.
+
+    Only days on which an exchange wallet moves tokens change its balance. Those changes
+    are summed per day and then over the calendar, so no wallet is repeated for each day.
+    """
+    money = "decimal(38,6)"
+    zero = F.lit(0).cast(money)
+    wallets_of = exchange_wallets(labels, pattern).select("wallet_address").distinct()
+    start = opening_by_wallet(opening).join(wallets_of, "wallet_address", "left_semi")
+    moved = wallet_daily_balances(transfers.where(F.col("transfer_date").isNotNull()), opening).join(
+        wallets_of, "wallet_address", "left_semi"
+    )
+    previous = F.lag("end_of_day_balance").over(Window.partitionBy("wallet_address").orderBy("transfer_date"))
+    steps = moved.join(start, "wallet_address", "left").select(
+        "transfer_date",
+        F.greatest("end_of_day_balance", zero).alias("after"),
+        F.greatest(F.coalesce(previous, "opening", zero), zero).alias("before"),
+    )
+    changes = steps.groupBy("transfer_date").agg(
+        (F.count_if(F.col("after") > 0) - F.count_if(F.col("before") > 0)).alias("wallets"),
+        (F.sum("after") - F.sum("before")).alias("balance"),
+    )
+    held = start.where(F.col("opening") > 0).agg(F.count(F.lit(1)).alias("wallets_0"), F.sum("opening").alias("balance_0"))
+    days = transfers.where(F.col("transfer_date").isNotNull()).select("transfer_date").distinct()
+    supply = daily_mints_burns(transfers).select("transfer_date", "daily_net_change")
+    so_far = Window.orderBy("transfer_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def running(first: str, change: str):
+        return F.coalesce(F.col(first), F.lit(0)) + F.coalesce(F.sum(change).over(so_far), F.lit(0))
+
+    daily = days.join(changes, "transfer_date", "left").join(supply, "transfer_date", "left")
+    totals = daily.crossJoin(F.broadcast(held)).crossJoin(F.broadcast(initial_supply)).select(
+        "transfer_date",
+        running("wallets_0", "wallets").cast("long").alias("exchange_wallet_count"),
+        running("balance_0", "balance").cast(money).alias("exchange_balance"),
+        running("initial_supply", "daily_net_change").cast(money).alias("circulating_supply"),
+    )
+    share = F.col("exchange_balance").cast("double") / F.col("circulating_supply").cast("double") * 100
+    return totals.withColumn("share_pct", F.when(F.col("circulating_supply") > 0, share))
+
+
+def structured_transfers(ledger: DataFrame, labels: DataFrame, threshold: int = 100_000) -> DataFrame:
+    """Wallets that send ``threshold`` tokens or more in a day in transfers that each stay below it.
+
+    ``ledger`` holds one row per transfer id, so re-delivered logs raise no alert. Labels
+    are gathered into one sorted list per address and attached to the alerts alone.
+    """
+    small = ledger.where(
+        (F.col("transfer_type") == "transfer")
+        & (F.col("amount") < threshold)
+        & F.col("from_address").isNotNull()
+        & F.col("transfer_date").isNotNull()
+    )
+    alerts = (
+        small.groupBy("transfer_date", "from_address")
+        .agg(
+            F.count(F.lit(1)).alias("transfer_count"),
+            F.count_distinct("to_address").alias("receiver_count"),
+            F.sum("amount").cast("decimal(38,6)").alias("total_amount"),
+            F.max("amount").alias("largest_amount"),
+        )
+        .where(F.col("total_amount") >= threshold)
+    )
+    names = labels.groupBy(F.lower("address").alias("from_address")).agg(
+        F.sort_array(F.collect_set("label")).alias("from_labels")
+    )
+    none = F.array().cast("array<string>")
+    return alerts.join(names, "from_address", "left").select(
+        *alerts.columns, F.coalesce("from_labels", none).alias("from_labels")
+    )

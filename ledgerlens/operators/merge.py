@@ -41,6 +41,11 @@ def latest_per_id(rows: DataFrame, key: str = "transfer_id", order: str = "block
     return rows.withColumn("_pick", F.row_number().over(pick)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def one_per_transfer(transfers: DataFrame) -> DataFrame:
+    """What a merge of ``transfers`` into an empty ledger stores: one row per transfer id."""
+    return latest_per_id(transfers.select(*TRANSFER_COLUMNS).where(F.col("transfer_id").isNotNull()))
+
+
 def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     schema = T.StructType([*TRANSFERS.fields, T.StructField(PARTITION, T.DateType())])
     try:
@@ -61,7 +66,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_transfers(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge ``batch`` (staged transfers) into the ledger stored at ``path``."""
-    incoming = latest_per_id(batch.select(*TRANSFER_COLUMNS).where(F.col("transfer_id").isNotNull()))
+    incoming = one_per_transfer(batch)
     stored = _read_stored(spark, path)
     if stored is None:
         first = incoming.withColumn(PARTITION, F.col("transfer_date")).repartitionByRange(PARTITION, "transfer_id")

@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.config import DEFAULT
 from ledgerlens.operators import (
     activity,
+    adoption,
     compliance,
     concentration,
     decode,
+    merge,
+    provenance,
     quality,
     ranges,
     staging,
@@ -23,7 +26,7 @@ from ledgerlens.operators import (
     wallets,
 )
 from ledgerlens.plans import pipeline, reports
-from ledgerlens.plans.models import LedgerModels
+from ledgerlens.plans.models import MARTS, LedgerModels
 from ledgerlens.session import run_dir
 from ledgerlens.sources.tables import publish
 
@@ -307,3 +310,51 @@ def exchange_net_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily inflow and outflow of wallets labelled as exchanges."""
     m = _models(spark, tables_dir)
     return compliance.exchange_net_flows(m.transfers, m.labels)
+
+
+def exchange_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of circulating supply that labelled exchanges hold at the end of every ledger day."""
+    m = _shared_models(spark, tables_dir)
+    return compliance.exchange_concentration(m.transfers, m.labels, m.opening_rows, m.initial_supply)
+
+
+def structured_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wallets that split a large amount into a day's transfers below the reporting threshold."""
+    m = _models(spark, tables_dir)
+    return compliance.structured_transfers(merge.one_per_transfer(m.transfers), m.labels)
+
+
+def adjusted_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily transfer volume without tokens that only pass through a wallet in a transaction."""
+    return activity.adjusted_volume(merge.one_per_transfer(_models(spark, tables_dir).transfers))
+
+
+def wallet_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts of new wallets and how many are active in each later month."""
+    m = _models(spark, tables_dir)
+    return adoption.wallet_retention(m.transfers, m.opening_rows)
+
+
+def tier_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily regular transfers and volume between wallet size tiers."""
+    m = _shared_models(spark, tables_dir)
+    return adoption.tier_flows(m.transfers, m.opening_rows)
+
+
+def supply_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current balances by the date on which the tokens were received."""
+    m = _models(spark, tables_dir)
+    return adoption.supply_age(m.transfers, m.opening_rows)
+
+
+def trace_minted_funds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Through how few transfers, and how early, minted tokens can have reached each wallet."""
+    return provenance.trace_minted_funds(_models(spark, tables_dir).transfers)
+
+
+def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the five marts, then read every dashboard figure from them."""
+    m, out = _shared_models(spark, tables_dir), run_dir(spark, "dashboard")
+    for mart in MARTS:
+        publish(getattr(m, mart), mart, "table", f"{out}/{mart}")
+    return reports.dashboard_data(LedgerModels.from_marts(spark))

@@ -734,6 +734,194 @@ FROM sides JOIN exchanges USING (wallet_address)
 GROUP BY transfer_date, exchange_label""",
 )
 
+_OPENING_SUM = """opening_sum AS (
+  SELECT lower(address) AS wallet_address, coalesce(sum(balance), 0) AS opening FROM opening_balances
+  WHERE address IS NOT NULL GROUP BY 1
+)"""
+_DATED_SIDES = """sides AS (
+  SELECT from_address AS wallet_address, transfer_date, -coalesce(amount, 0) AS change FROM transfers
+  UNION ALL
+  SELECT to_address, transfer_date, coalesce(amount, 0) FROM transfers
+),
+dated AS (SELECT * FROM sides WHERE wallet_address IS NOT NULL AND transfer_date IS NOT NULL),
+days AS (SELECT DISTINCT transfer_date FROM transfers WHERE transfer_date IS NOT NULL)"""
+_SETTLED = f"settled AS ({UPSERT_TRANSFERS[len('WITH ' + LEDGER_CTES):].strip()})"
+
+EXCHANGE_CONCENTRATION = _q(
+    f"""{SUPPLY_CTES},
+{_OPENING_SUM},
+{_DATED_SIDES},
+exchanges AS (SELECT DISTINCT lower(address) AS wallet_address FROM wallet_labels WHERE label ILIKE '%exchange%'),
+held AS (
+  SELECT y.transfer_date, e.wallet_address,
+    coalesce((SELECT opening FROM opening_sum o WHERE o.wallet_address = e.wallet_address), 0)
+    + coalesce((SELECT sum(change) FROM dated d WHERE d.wallet_address = e.wallet_address AND d.transfer_date <= y.transfer_date), 0)
+    AS balance
+  FROM days y CROSS JOIN exchanges e
+),
+per_day AS (
+  SELECT y.transfer_date, count(h.balance) AS n, coalesce(sum(h.balance), 0) AS balance
+  FROM days y LEFT JOIN held h ON h.transfer_date = y.transfer_date AND h.balance > 0 GROUP BY 1
+),
+supply AS (
+  SELECT transfer_date, (SELECT initial_supply FROM initial) + coalesce(
+    (SELECT sum(daily_net_change) FROM supply_changes s WHERE s.transfer_date <= y.transfer_date), 0) AS supply
+  FROM days y
+)""",
+    """SELECT transfer_date, CAST(n AS BIGINT) AS exchange_wallet_count, CAST(balance AS DECIMAL(38,6)) AS exchange_balance,
+  CAST(supply AS DECIMAL(38,6)) AS circulating_supply,
+  CASE WHEN supply > 0 THEN CAST(balance AS DOUBLE) / CAST(supply AS DOUBLE) * 100 END AS share_pct
+FROM per_day JOIN supply USING (transfer_date)""",
+)
+
+STRUCTURED_TRANSFERS = _q(
+    f"{LEDGER_CTES},\n{_SETTLED}",
+    """SELECT transfer_date, from_address, CAST(count(*) AS BIGINT) AS transfer_count,
+  CAST(count(DISTINCT to_address) AS BIGINT) AS receiver_count, CAST(sum(amount) AS DECIMAL(38,6)) AS total_amount,
+  max(amount) AS largest_amount,
+  coalesce((SELECT list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)) FROM wallet_labels
+    WHERE lower(address) = from_address), []) AS from_labels
+FROM settled
+WHERE transfer_type = 'transfer' AND amount < 100000 AND from_address IS NOT NULL AND transfer_date IS NOT NULL
+GROUP BY transfer_date, from_address HAVING sum(amount) >= 100000""",
+)
+
+ADJUSTED_VOLUME = _q(
+    f"""{LEDGER_CTES},
+{_SETTLED},
+regular AS (SELECT * FROM settled WHERE transfer_type = 'transfer' AND transfer_date IS NOT NULL),
+net AS (
+  SELECT transfer_date, tx_hash, address, sum(change) AS net FROM (
+    SELECT transfer_date, tx_hash, to_address AS address, coalesce(amount, 0) AS change FROM regular
+    UNION ALL
+    SELECT transfer_date, tx_hash, from_address, -coalesce(amount, 0) FROM regular
+  ) GROUP BY ALL
+)""",
+    """SELECT transfer_date, CAST(count(DISTINCT tx_hash) AS BIGINT) AS transaction_count,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(38,6)) AS gross_volume,
+  CAST(coalesce((SELECT sum(net) FROM net n WHERE n.transfer_date = r.transfer_date AND net > 0), 0) AS DECIMAL(38,6)) AS net_volume
+FROM regular r GROUP BY transfer_date""",
+)
+
+WALLET_RETENTION = _q(
+    f"""{LEDGER_CTES},
+{_OPENING_SUM},
+{_DATED_SIDES},
+active AS (SELECT DISTINCT wallet_address, CAST(date_trunc('month', transfer_date) AS DATE) AS active_month FROM dated),
+cohorts AS (
+  SELECT wallet_address, CASE WHEN wallet_address NOT IN (SELECT wallet_address FROM opening_sum WHERE opening > 0)
+    THEN min(active_month) END AS cohort_month
+  FROM active GROUP BY wallet_address
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1)""",
+    """SELECT c.cohort_month, a.active_month, CAST(count(*) AS BIGINT) AS active_wallets,
+  CAST(any_value(s.cohort_size) AS BIGINT) AS cohort_size, count(*) / any_value(s.cohort_size) * 100 AS retention_pct
+FROM active a JOIN cohorts c USING (wallet_address) JOIN sizes s ON s.cohort_month IS NOT DISTINCT FROM c.cohort_month
+GROUP BY c.cohort_month, a.active_month""",
+)
+
+TIER_FLOWS = _q(
+    f"""{LEDGER_CTES},
+{_OPENING_SUM},
+{_DATED_SIDES},
+balances AS (
+  SELECT d.wallet_address, d.transfer_date, coalesce(any_value(o.opening), 0) + coalesce(sum(sum(d.change)) OVER (
+    PARTITION BY d.wallet_address ORDER BY d.transfer_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS balance
+  FROM dated d LEFT JOIN opening_sum o USING (wallet_address) GROUP BY d.wallet_address, d.transfer_date
+),
+tiers AS (SELECT wallet_address, transfer_date, {_wallet_tier("balance")} AS tier FROM balances)""",
+    """SELECT t.transfer_date, s.tier AS sender_tier, r.tier AS receiver_tier, CAST(count(*) AS BIGINT) AS transfer_count,
+  CAST(coalesce(sum(t.amount), 0) AS DECIMAL(38,6)) AS volume, CAST(count(DISTINCT t.from_address) AS BIGINT) AS sender_count,
+  CAST(count(DISTINCT t.to_address) AS BIGINT) AS receiver_count
+FROM transfers t
+LEFT JOIN tiers s ON s.wallet_address = t.from_address AND s.transfer_date = t.transfer_date
+LEFT JOIN tiers r ON r.wallet_address = t.to_address AND r.transfer_date = t.transfer_date
+WHERE t.transfer_type = 'transfer' AND t.transfer_date IS NOT NULL
+GROUP BY ALL""",
+)
+
+SUPPLY_AGE = _q(
+    f"""{LEDGER_CTES},
+{_OPENING_SUM},
+{_DATED_SIDES},
+balances AS (
+  SELECT wallet_address, sum(change) AS balance FROM (
+    SELECT wallet_address, change FROM sides WHERE wallet_address IS NOT NULL
+    UNION ALL SELECT wallet_address, opening FROM opening_sum
+  ) GROUP BY 1 HAVING sum(change) > 0
+),
+receipts AS (
+  SELECT to_address AS wallet_address, transfer_date, coalesce(sum(amount), 0) AS received FROM transfers
+  WHERE transfer_date IS NOT NULL GROUP BY 1, 2
+),
+covered AS (
+  SELECT wallet_address, transfer_date, balance, received,
+    sum(received) OVER (PARTITION BY wallet_address ORDER BY transfer_date DESC) AS reach
+  FROM balances JOIN receipts USING (wallet_address)
+),
+held AS (
+  SELECT wallet_address, transfer_date AS acquired_date, least(received, balance - (reach - received)) AS amount FROM covered
+  UNION ALL
+  SELECT wallet_address, NULL, balance - coalesce((SELECT sum(received) FROM receipts r WHERE r.wallet_address = b.wallet_address), 0)
+  FROM balances b
+)""",
+    """SELECT acquired_date, CAST(sum(amount) AS DECIMAL(38,6)) AS held_amount, CAST(count(*) AS BIGINT) AS wallet_count,
+  CAST(sum(amount) AS DOUBLE) / CAST((SELECT sum(balance) FROM balances) AS DOUBLE) * 100 AS share_pct
+FROM held WHERE amount > 0 GROUP BY acquired_date""",
+)
+
+
+def _chart(name: str, source: str, value: str, series: str = "''") -> str:
+    return (
+        f"SELECT '{name}' AS chart, {series} AS series, CAST(row_number() OVER (PARTITION BY {series} ORDER BY transfer_date) AS INTEGER)"
+        f" AS position, transfer_date, CAST({value} AS DOUBLE) AS value FROM {source} WHERE transfer_date IS NOT NULL AND {value} IS NOT NULL"
+    )
+
+
+def _headline(name: str, columns: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}', '{c}', 1, NULL, CAST({c} AS DOUBLE) FROM {name}_row" for c in columns.split()
+    )
+
+
+def _body(statement: str, ctes: str) -> str:
+    return statement[len(f"WITH {ctes}") :].strip()
+
+
+DASHBOARD_DATA = _q(
+    f"""{COMPLIANCE_CTES},
+daily_large AS ({_body(DAILY_LARGE_ACTIVITY, COMPLIANCE_CTES)}),
+tier_large AS ({_body(DAILY_LARGE_BY_TIER, COMPLIANCE_CTES)}),
+supply_kpis_row AS ({_body(SUPPLY_KPIS, WALLET_CTES)}),
+concentration_kpis_row AS ({_body(CONCENTRATION_KPIS, WALLET_CTES)}),
+health_kpis_row AS ({_body(HEALTH_KPIS, COMPLIANCE_CTES)})""",
+    "\nUNION ALL\n".join(
+        (
+            _chart("running_total_supply", "daily_supply_metrics", "running_total_supply"),
+            _chart("supply_growth_wow_pct", "daily_supply_metrics", "supply_growth_wow_pct"),
+            _chart(
+                "daily_net_change",
+                "daily_supply_metrics",
+                "daily_net_change",
+                "CASE WHEN daily_net_change >= 0 THEN 'Positive' ELSE 'Negative' END",
+            ),
+            _chart("regular_volume", "daily_transfer_metrics", "regular_volume"),
+            _chart("total_tx_count", "daily_transfer_metrics", "total_tx_count"),
+            _chart("large_tx_count", "daily_large", "tx_count"),
+            _chart("large_tx_by_tier", "tier_large", "tx_count", "size_tier"),
+            _headline(
+                "supply_kpis",
+                "current_supply growth_wow_pct rolling_7d_avg_net_change active_holders weekly_minted weekly_burned"
+                " avg_7d_minted avg_7d_burned",
+            ),
+            _headline("concentration_kpis", "holder_count total_supply top10_share top50_share gini hhi"),
+            _headline(
+                "health_kpis", "gt_100k gt_1m gt_10m avg_transfer_size velocity unique_senders unique_receivers"
+            ),
+        )
+    ),
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_transfer_logs": DECODE_TRANSFER_LOGS,
     "filter_transfer_logs": FILTER_TRANSFER_LOGS,
@@ -790,6 +978,13 @@ REFERENCE_SQL: dict[str, str] = {
     "holder_churn": HOLDER_CHURN,
     "large_transfer_counterparties": LARGE_TRANSFER_COUNTERPARTIES,
     "exchange_net_flows": EXCHANGE_NET_FLOWS,
+    "exchange_concentration": EXCHANGE_CONCENTRATION,
+    "structured_transfers": STRUCTURED_TRANSFERS,
+    "adjusted_volume": ADJUSTED_VOLUME,
+    "wallet_retention": WALLET_RETENTION,
+    "tier_flows": TIER_FLOWS,
+    "supply_age": SUPPLY_AGE,
+    "dashboard_data": DASHBOARD_DATA,
     "stream_stage_transfers": STAGE_TRANSFERS,
     "stream_restart_from_checkpoint": STAGE_TRANSFERS,
     "stream_large_transactions": LARGE_TRANSACTIONS,

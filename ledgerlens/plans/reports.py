@@ -7,8 +7,11 @@ headline are one-row frames joined on a constant, a broadcast of one row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerlens.config import DEFAULT, TokenConfig
 from ledgerlens.operators import activity, compliance, concentration, supply, wallets
@@ -199,3 +202,50 @@ def report_snapshot(models: LedgerModels, top_n: int = 50, k: int = 5) -> DataFr
         "gt_10m",
         "top5",
     )
+
+
+def _chart(name: str, points: DataFrame, value: str, series: Column | None = None) -> DataFrame:
+    """The dated points of one chart, numbered by date within each series."""
+    rows = points.select(
+        F.lit(name).alias("chart"),
+        (F.lit("") if series is None else series).alias("series"),
+        "transfer_date",
+        F.col(value).cast("double").alias("value"),
+    ).where(F.col("transfer_date").isNotNull() & F.col("value").isNotNull())
+    position = F.row_number().over(Window.partitionBy("series").orderBy("transfer_date"))
+    return rows.select("chart", "series", position.alias("position"), "transfer_date", "value")
+
+
+def _headline(name: str, row: DataFrame) -> DataFrame:
+    """One row per numeric column of a one-row headline."""
+    numbers = [f.name for f in row.schema.fields if isinstance(f.dataType, NumericType)]
+    figures = F.array(*[F.struct(F.lit(c).alias("series"), F.col(c).cast("double").alias("value")) for c in numbers])
+    return row.select(F.inline(figures)).select(
+        F.lit(name).alias("chart"),
+        "series",
+        F.lit(1).alias("position"),
+        F.lit(None).cast("date").alias("transfer_date"),
+        "value",
+    )
+
+
+def dashboard_data(marts: LedgerModels) -> DataFrame:
+    """Every headline figure and daily chart point of the dashboard, as one long table.
+
+    ``marts`` are the published ones (``LedgerModels.from_marts``); no raw log is read.
+    """
+    supply_metrics, activity_metrics = marts.daily_supply_metrics, marts.daily_transfer_metrics
+    large = marts.large_transactions
+    parts = [
+        _chart("running_total_supply", supply_metrics, "running_total_supply"),
+        _chart("supply_growth_wow_pct", supply_metrics, "supply_growth_wow_pct"),
+        _chart("daily_net_change", supply.net_change_direction(supply_metrics), "daily_net_change", F.col("direction")),
+        _chart("regular_volume", activity_metrics, "regular_volume"),
+        _chart("total_tx_count", activity_metrics, "total_tx_count"),
+        _chart("large_tx_count", compliance.daily_large_activity(large), "tx_count"),
+        _chart("large_tx_by_tier", compliance.daily_large_by_tier(large), "tx_count", F.col("size_tier")),
+        _headline("supply_kpis", supply_kpis(supply_metrics, marts.dim_wallets)),
+        _headline("concentration_kpis", concentration.concentration_kpis(marts.wallet_concentration)),
+        _headline("health_kpis", health_kpis(compliance.threshold_counts(large), activity_metrics)),
+    ]
+    return reduce(DataFrame.unionByName, parts)
