@@ -114,7 +114,12 @@ def hex_parts(c: str) -> tuple[Column, Column]:
 
 
 def token_amount(data: Column | str, decimals: int = 6) -> Column:
-    """Payload base units divided by 10^decimals, exact, as decimal(38,6)."""
+    """Payload base units divided by 10^decimals, exact, as decimal(38,6).
+
+    Tokens of more than 6 decimals are refused: the ledger's amounts could not hold their fractions.
+    """
+    if decimals > 6:
+        raise ValueError(f"amounts keep 6 decimals, the token has {decimals}")
     scale = F.lit(Decimal(1).scaleb(-decimals))
     return (base_units(data) * scale).cast(MONEY)
 
@@ -125,10 +130,6 @@ def topic_address(topics: Column | str, index: int) -> Column:
     return F.when(topic.isNotNull(), F.concat(F.lit("0x"), F.substring(topic, -40, 40)))
 
 
-def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
 def utc_date_of_seconds(seconds: Column) -> Column:
     """UTC calendar date of epoch seconds, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))

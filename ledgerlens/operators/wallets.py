@@ -4,8 +4,6 @@
 and a receiver row (``inline``), and one partially aggregated ``groupBy``
 folds them per address. A hot exchange wallet that sends a tenth of all
 transfers is therefore reduced to one row per map task before the shuffle.
-The sender/receiver split (``sender_stats``, ``receiver_stats``,
-``merge_flows``) is kept as composable operators with the same result.
 """
 
 from __future__ import annotations
@@ -22,46 +20,11 @@ def _zero():
     return F.lit(0).cast(_MONEY)
 
 
-def sender_stats(transfers: DataFrame) -> DataFrame:
-    """Per sender: count, sum, first and last time."""
-    return transfers.groupBy(F.col("from_address").alias("wallet_address")).agg(
-        F.count(F.lit(1)).alias("tx_sent_count"),
-        F.sum("amount").alias("total_sent_amount"),
-        F.min("block_timestamp").alias("first_sent_at"),
-        F.max("block_timestamp").alias("last_sent_at"),
-    )
-
-
-def receiver_stats(transfers: DataFrame) -> DataFrame:
-    """Per receiver: count, sum, first and last time."""
-    return transfers.groupBy(F.col("to_address").alias("wallet_address")).agg(
-        F.count(F.lit(1)).alias("tx_received_count"),
-        F.sum("amount").alias("total_received_amount"),
-        F.min("block_timestamp").alias("first_received_at"),
-        F.max("block_timestamp").alias("last_received_at"),
-    )
-
-
-def merge_flows(sent: DataFrame, received: DataFrame) -> DataFrame:
-    """Full outer join of the two sides on address; a NULL address never matches."""
-    s, r = sent.alias("s"), received.alias("r")
-    return s.join(r, F.col("s.wallet_address") == F.col("r.wallet_address"), "full").select(
-        F.coalesce("s.wallet_address", "r.wallet_address").alias("wallet_address"),
-        F.coalesce("tx_sent_count", F.lit(0)).cast("long").alias("tx_sent_count"),
-        F.coalesce("total_sent_amount", _zero()).cast(_MONEY).alias("total_sent_amount"),
-        F.coalesce("tx_received_count", F.lit(0)).cast("long").alias("tx_received_count"),
-        F.coalesce("total_received_amount", _zero()).cast(_MONEY).alias("total_received_amount"),
-        F.least("first_sent_at", "first_received_at").alias("first_active_at"),
-        F.greatest("last_sent_at", "last_received_at").alias("last_active_at"),
-    )
-
-
 def wallet_flows(transfers: DataFrame) -> DataFrame:
     """Per address, both directions in one pass: counts, sums, first and last activity.
 
-    Equal to ``merge_flows(sender_stats, receiver_stats)``: a NULL sender and a
-    NULL receiver stay two separate rows, because the side is part of the
-    grouping key for NULL addresses only.
+    A NULL sender and a NULL receiver stay two separate rows, because the side
+    is part of the grouping key for NULL addresses only.
     """
     amount, ts = F.col("amount"), F.col("block_timestamp")
     sides = F.array(

@@ -29,11 +29,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of one job."""
     return f"{shared_dir(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def output_root(spark: SparkSession) -> str:
-    """Where published tables live: ``ledgerlens.output.dir`` if set, else under the shared folder."""
-    configured = spark.conf.get("ledgerlens.output.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    return f"{shared_dir(spark)}/ledgerlens/tables"

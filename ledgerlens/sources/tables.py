@@ -27,10 +27,6 @@ def read_decoded(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DECODED).parquet(path).select(*DECODED_COLUMNS)
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def save_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
     """Replace table ``name`` in full with ``df``, its files at ``location``."""
     writer = df.write.mode("overwrite").format("parquet").option("path", location)

@@ -13,7 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.config import TRANSFER_TOPIC, ZERO_ADDRESS, TokenConfig
-from ledgerlens.operators import compliance, concentration
+from ledgerlens.functions import hexcodec
+from ledgerlens.operators import activity, adoption, compliance, concentration, ranges, supply, wallets
+from ledgerlens.plans import reports
 from ledgerlens.plans.models import LedgerModels
 from ledgerlens.schemas import OPENING_BALANCES, RAW_LOGS, WALLET_LABELS
 
@@ -119,12 +121,12 @@ def test_wallets_and_ranks(models):
         assert conc[address].balance == Decimal(balance)
         assert conc[address].balance_rank == rank
         assert conc[address].share_pct == share
-    wallets = {r.wallet_address: r for r in models.dim_wallets.collect()}
-    assert wallets[F_].current_balance == Decimal("-1000") and wallets[F_].wallet_tier == "empty (0)"
-    assert wallets[A].wallet_label == "Treasury" and wallets[B].wallet_label == "Unknown"
-    ages = {a: wallets[a].account_age_days for a in (E, A, D, Z, C, B, F_)}
+    dims = {r.wallet_address: r for r in models.dim_wallets.collect()}
+    assert dims[F_].current_balance == Decimal("-1000") and dims[F_].wallet_tier == "empty (0)"
+    assert dims[A].wallet_label == "Treasury" and dims[B].wallet_label == "Unknown"
+    ages = {a: dims[a].account_age_days for a in (E, A, D, Z, C, B, F_)}
     assert ages == {E: 0, A: 2, D: None, Z: 2, C: 1, B: 1, F_: 0}
-    assert wallets[C].total_tx_count == 4
+    assert dims[C].total_tx_count == 4
 
 
 def test_concentration_headline(models):
@@ -142,3 +144,132 @@ def test_threshold_counts(models):
     assert tiers[Decimal("1000000")] == "large ($1M-$10M)"
     assert tiers[Decimal("10000000")] == "mega (>$10M)"
     assert Decimal("99999.999999") not in tiers
+
+
+def _rows(df, *columns):
+    return sorted((tuple(r[c] for c in columns) for r in df.collect()), key=lambda row: tuple((v is None, v) for v in row))
+
+
+def _days(df, *columns):
+    return {r.transfer_date.day: tuple(r[c] for c in columns) for r in df.collect()}
+
+
+def test_a_token_of_more_decimals_is_refused():
+    with pytest.raises(ValueError, match="18"):
+        hexcodec.token_amount("data", decimals=18)
+
+
+def test_balance_history(models):
+    daily = wallets.wallet_daily_balances(models.transfers, models.opening_rows)
+    found = {(r.transfer_date.day, r.wallet_address): r.end_of_day_balance for r in daily.collect()}
+    assert found == {
+        (1, Z): Decimal("-750000"),
+        (1, A): Decimal("12650000"),
+        (1, B): Decimal("100500"),
+        (2, B): Decimal("500.000001"),
+        (2, C): Decimal("99999.999999"),
+        (3, A): Decimal("2650000"),
+        (3, E): Decimal("9000000"),
+        (3, Z): Decimal("250000"),
+        (3, F_): Decimal("-1000"),
+        (3, C): Decimal("100999.999999"),
+    }
+    churn = wallets.holder_churn(daily, models.opening_rows, models.transfers)
+    assert _days(churn, "new_holders", "exited_holders") == {1: (0, 0), 2: (1, 0), 3: (2, 0)}
+    held = concentration.daily_holder_concentration(daily, wallets.opening_by_wallet(models.opening_rows), models.transfers)
+    assert _days(held, "holder_count", "held_supply") == {
+        1: (3, Decimal("14750500")),
+        2: (4, Decimal("14750500")),
+        3: (6, Decimal("14001500")),
+    }
+
+
+def test_leader_boards(models):
+    tiers = concentration.tier_distribution(models.wallet_concentration)
+    assert _rows(tiers, "wallet_tier", "wallet_count", "total_balance") == [
+        ("large ($1M-$10M)", 3, Decimal("13650000")),
+        ("medium ($100K-$1M)", 2, Decimal("350999.999999")),
+        ("micro (<$1K)", 1, Decimal("500.000001")),
+    ]
+    assert [r[1] for r in _rows(reports.top_wallets(models.dim_wallets), "position", "wallet_address")] == [E, A, D, Z, C, B, F_]
+    leaders = concentration.top_holders(models.wallet_concentration, models.dim_wallets, 2)
+    assert _rows(leaders, "balance_rank", "wallet_address", "wallet_label") == [(1, E, "Unknown"), (2, A, "Treasury")]
+    largest = _rows(compliance.top_transfers(models.large_transactions), "position", "amount")
+    assert largest == [(1, 10_000_000), (2, 1_000_000), (3, 1_000_000), (4, 250_000), (5, 100_000)]
+
+
+def test_trailing_figures(models):
+    week = supply.trailing_supply(models.daily_supply_metrics).collect()[0]
+    assert (week.minted_7d, week.burned_7d, week.net_change_mean) == (1_000_000, 1_250_000, -125_000.0)
+    assert week.avg_daily_minted == pytest.approx(1_000_000 / 7)
+    activity_week = activity.trailing_activity(models.daily_transfer_metrics).collect()[0]
+    assert activity_week.avg_daily_tx_count == pytest.approx(8 / 3)
+    assert activity_week.avg_velocity == pytest.approx((0.0915 + 0.8) / 2)
+
+
+def test_blocks_of_a_date(spark, models):
+    dates = ranges.window_dates(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 4))
+    found = ranges.resolve_date_blocks(ranges.block_times(models.raw_logs), dates)
+    assert {r.resolve_date.day: (r.block_after, r.block_before) for r in found.collect()} == {
+        1: (18_900_000, None),
+        2: (18_900_003, 18_900_003),
+        3: (18_900_005, 18_900_004),
+        4: (None, 18_900_007),
+    }
+
+
+def test_exchange_share_and_flows(models):
+    flows = compliance.exchange_net_flows(models.transfers, models.labels, pattern="treasury")
+    assert _days(flows, "inflow_count", "outflow_count", "net_flow") == {1: (1, 2, 650_000), 3: (0, 1, -10_000_000)}
+    share = compliance.exchange_concentration(
+        models.transfers, models.labels, models.opening_rows, models.initial_supply, pattern="treasury"
+    )
+    assert _days(share, "exchange_wallet_count", "exchange_balance", "circulating_supply") == {
+        1: (1, 12_650_000, 14_750_500),
+        2: (1, 12_650_000, 14_750_500),
+        3: (1, 2_650_000, 13_750_500),
+    }
+
+
+def test_adoption(models):
+    january = dt.date(2024, 1, 1)
+    cohorts = adoption.wallet_retention(models.transfers, models.opening_rows)
+    assert _rows(cohorts, "cohort_month", "active_month", "active_wallets", "cohort_size", "retention_pct") == [
+        (january, january, 4, 4, 100.0),
+        (None, january, 2, 2, 100.0),
+    ]
+    age = adoption.supply_age(models.transfers, models.opening_rows)
+    assert _rows(age, "acquired_date", "held_amount", "wallet_count") == [
+        (january, Decimal("1000500.000001"), 2),
+        (dt.date(2024, 1, 2), Decimal("99999.999999"), 1),
+        (dt.date(2024, 1, 3), Decimal("9251000"), 3),
+        (None, Decimal("3650000"), 2),
+    ]
+    flows = adoption.tier_flows(models.transfers, models.opening_rows).where(F.dayofmonth("transfer_date") == 3)
+    assert _rows(flows, "sender_tier", "receiver_tier", "transfer_count", "volume") == [
+        ("empty (0)", "small ($1K-$100K)", 1, Decimal("1000")),
+        ("mega (>$10M)", "empty (0)", 1, Decimal("10000000")),
+    ]
+
+
+def _ledger(spark, rows):
+    day = dt.date(2024, 1, 1)
+    return spark.createDataFrame(
+        [(day, tx, a, b, Decimal(amount), "transfer") for tx, a, b, amount in rows],
+        "transfer_date date, tx_hash string, from_address string, to_address string, amount decimal(38,6), transfer_type string",
+    )
+
+
+def test_tokens_that_pass_through_count_once(spark):
+    found = activity.adjusted_volume(_ledger(spark, [("t", A, B, 100), ("t", B, C, 100), ("u", A, A, 7), ("v", None, B, 5)]))
+    assert _days(found, "transaction_count", "gross_volume", "net_volume") == {1: (3, 212, 105)}
+
+
+def test_split_transfers_raise_one_alert(spark):
+    labels = spark.createDataFrame([("0x" + "A" * 40, "b"), (A, "a"), (A, "a"), (A, None)], WALLET_LABELS)
+    ledger = _ledger(spark, [("t", A, B, 60_000), ("u", A, C, 40_000), ("v", A, D, 100_000), ("w", B, C, 99_999), ("x", C, None, 60_000), ("y", C, None, 60_000)])
+    found = compliance.structured_transfers(ledger, labels)
+    assert _rows(found, "from_address", "transfer_count", "receiver_count", "total_amount", "largest_amount", "from_labels") == [
+        (A, 2, 2, 100_000, 60_000, ["a", "b"]),
+        (C, 2, 0, 120_000, 60_000, []),
+    ]
