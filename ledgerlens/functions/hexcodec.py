@@ -26,9 +26,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_HEX_CHARS = "0123456789abcdefABCDEF"
-
-
 def hex_digits(c: Column | str) -> Column:
     """The string without a leading ``0x``/``0X`` (plain string ops, no regex)."""
     c = _col(c)
@@ -40,8 +37,11 @@ def _significant(digits: Column) -> Column:
 
 
 def _all_hex(digits: Column) -> Column:
-    """True when every character is a hex digit (true for the empty string)."""
-    return F.length(F.translate(digits, _HEX_CHARS, "")) == 0
+    """True when every character is a hex digit (true for the empty string).
+
+    ``unhex`` gives NULL for any other character and costs a table lookup per byte.
+    """
+    return F.unhex(digits).isNotNull()
 
 
 def long_from_parts(c: Column, digits: Column, sig: Column) -> Column:
