@@ -18,31 +18,94 @@ from ledgerlens.operators.supply import last_rows
 _MONEY = "decimal(38,6)"
 
 
+def _summary(grouped: DataFrame) -> DataFrame:
+    return grouped.select(
+        "transfer_date",
+        "transfer_type",
+        F.col("daily_tx_count").cast("long"),
+        F.col("daily_volume").cast(_MONEY),
+        (F.col("daily_volume").cast("double") / F.when(F.col("_amounts") > 0, F.col("_amounts"))).alias("avg_tx_size"),
+        F.col("unique_senders").cast("long"),
+        F.col("unique_receivers").cast("long"),
+    )
+
+
 def daily_transfer_summary(transfers: DataFrame) -> DataFrame:
     """Per (date, type): count, volume, mean size, distinct senders and receivers."""
-    return (
-        transfers.groupBy("transfer_date", "transfer_type")
-        .agg(
+    return _summary(
+        transfers.groupBy("transfer_date", "transfer_type").agg(
             F.count("transfer_id").alias("daily_tx_count"),
             F.sum("amount").alias("daily_volume"),
             F.count("amount").alias("_amounts"),
             F.count_distinct("from_address").alias("unique_senders"),
             F.count_distinct("to_address").alias("unique_receivers"),
         )
-        .select(
-            "transfer_date",
-            "transfer_type",
-            F.col("daily_tx_count").cast("long"),
-            F.col("daily_volume").cast(_MONEY),
-            (F.col("daily_volume").cast("double") / F.when(F.col("_amounts") > 0, F.col("_amounts"))).alias(
-                "avg_tx_size"
-            ),
-            F.col("unique_senders").cast("long"),
-            F.col("unique_receivers").cast("long"),
-        )
     )
 
 
+def daily_parties(transfers: DataFrame) -> DataFrame:
+    """One row per (date, type, side, address) of a batch; the sending side carries counts and volume.
+
+    Sorted by date, so a later batch that touches few days reads few row groups.
+    """
+    sides = F.array(
+        F.struct(
+            F.lit("from").alias("side"),
+            F.col("from_address").alias("address"),
+            F.col("transfer_id").isNotNull().cast("long").alias("_tx"),
+            F.col("amount").alias("_amount"),
+        ),
+        F.struct(
+            F.lit("to").alias("side"),
+            F.col("to_address").alias("address"),
+            F.lit(0).cast("long").alias("_tx"),
+            F.lit(None).cast(_MONEY).alias("_amount"),
+        ),
+    )
+    rows = transfers.select("transfer_date", "transfer_type", F.inline(sides))
+    return (
+        rows.groupBy("transfer_date", "transfer_type", "side", "address")
+        .agg(F.sum("_tx").alias("tx_count"), F.sum("_amount").alias("volume"), F.count("_amount").alias("amounts"))
+        .sortWithinPartitions("transfer_date")
+    )
+
+
+def summary_parts(parties: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a batch adds to the daily summary, given the ``daily_parties`` of it and of all earlier batches.
+
+    Counts and volumes add up as they are. An address is counted in the first batch that has it
+    on that day, so distinct counts add up too. Only the days of the batch are looked up.
+    """
+    first, last = parties.agg(F.min("transfer_date"), F.max("transfer_date")).first()
+    day = F.col("transfer_date")
+    seen = earlier.where(day.isNull() | day.between(F.lit(first), F.lit(last))).alias("seen")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in ("transfer_date", "transfer_type", "side", "address")]
+    fresh = parties.where(F.col("address").isNotNull()).alias("new").join(seen, same, "left_anti")
+    none = F.lit(0).cast("long")
+    keys = ("transfer_date", "transfer_type")
+    totals = parties.groupBy(*keys).agg(
+        F.sum("tx_count").alias("daily_tx_count"),
+        F.sum("volume").alias("daily_volume"),
+        F.sum("amounts").alias("_amounts"),
+        F.max(none).alias("unique_senders"),
+        F.max(none).alias("unique_receivers"),
+    )
+    distinct = fresh.groupBy(*keys).agg(
+        F.max(none).alias("daily_tx_count"),
+        F.max(F.lit(None).cast(_MONEY)).alias("daily_volume"),
+        F.max(none).alias("_amounts"),
+        F.count_if(F.col("side") == "from").alias("unique_senders"),
+        F.count_if(F.col("side") == "to").alias("unique_receivers"),
+    )
+    return totals.unionByName(distinct)
+
+
+def summary_of_parts(parts: DataFrame) -> DataFrame:
+    """``daily_transfer_summary`` of all batches, from the parts each of them added."""
+    sums = [F.sum(c).alias(c) for c in parts.columns if c not in ("transfer_date", "transfer_type")]
+    return _summary(parts.groupBy("transfer_date", "transfer_type").agg(*sums))
+
+
 def _typed(value: str, kind: str, zero) -> F.Column:
     return F.coalesce(F.sum(F.when(F.col("transfer_type") == kind, F.col(value))), zero)
 

@@ -162,31 +162,23 @@ def balance_intervals(daily_balances: DataFrame, opening_by_wallet: DataFrame, d
 
     A wallet holds its end-of-day balance from an active day until its next
     active day, and its opening balance before its first active day (for
-    every day if it never transacts).
+    every day if it never transacts). Without an opening balance it has no
+    interval before its first active day.
     """
     n_days = days.agg(F.count(F.lit(1)).alias("n_days"))
     active = daily_balances.join(F.broadcast(days), "transfer_date").select(
         "wallet_address", "day_idx", F.col("end_of_day_balance").alias("balance")
     )
+    # The opening balance stands from the day before the ledger begins.
+    opening = opening_by_wallet.select("wallet_address", F.lit(-1).alias("day_idx"), F.col("opening").alias("balance"))
     next_day = F.lead("day_idx").over(Window.partitionBy("wallet_address").orderBy("day_idx"))
-    spans = active.crossJoin(F.broadcast(n_days)).select(
+    spans = active.unionByName(opening).crossJoin(F.broadcast(n_days)).select(
         "wallet_address",
-        F.col("day_idx").alias("start_idx"),
+        F.greatest("day_idx", F.lit(0)).alias("start_idx"),
         F.coalesce(next_day, F.col("n_days")).alias("end_idx"),
-        "balance",
-    )
-    first_active = active.groupBy("wallet_address").agg(F.min("day_idx").alias("first_idx"))
-    before = (
-        opening_by_wallet.join(first_active, "wallet_address", "full")
-        .crossJoin(F.broadcast(n_days))
-        .select(
-            "wallet_address",
-            F.lit(0).alias("start_idx"),
-            F.coalesce(F.col("first_idx"), F.col("n_days")).alias("end_idx"),
-            F.coalesce(F.col("opening"), _zero()).cast(_MONEY).alias("balance"),
-        )
+        F.col("balance").cast(_MONEY).alias("balance"),
     )
-    return spans.unionByName(before).where(F.col("start_idx") < F.col("end_idx"))
+    return spans.where(F.col("start_idx") < F.col("end_idx"))
 
 
 def daily_holder_concentration_expanded(
@@ -234,7 +226,15 @@ def daily_holder_concentration_expanded(
 
 
 _TOP_K = 10
-_MICRO = 10**6
+# A balance of up to 38 digits as machine integers: seven groups of six decimal digits, highest first.
+_GROUPS, _WIDTH = 7, 6
+_DIGITS = [f"d{i}" for i in range(_GROUPS)]
+
+
+def _digit_groups(balance: str) -> list[Column]:
+    """The millionths of a positive decimal(38,6), as one int column per group of digits."""
+    digits = F.lpad(F.replace(F.col(balance).cast("string"), F.lit("."), F.lit("")), _GROUPS * _WIDTH, "0")
+    return [F.substring(digits, 1 + i * _WIDTH, _WIDTH).cast("int").alias(name) for i, name in enumerate(_DIGITS)]
 
 
 def _sweep_bucket():
@@ -243,7 +243,9 @@ def _sweep_bucket():
     For the holders of one value bucket alive on day d (ascending values
     x_0..x_{m-1}) it emits the count m, the sum U, the within-bucket pair sum
     S = sum over pairs of min(x_i, x_j) = sum_p x_p * (m - 1 - p), and the
-    bucket's ten largest values.
+    bucket's ten largest values. Digit groups are summed as 64-bit integers, the
+    weights in two halves of 15 bits and more, which holds for 2^28 holders a bucket.
+    Only the sums of a day become Python numbers.
     """
     from decimal import Context, Decimal
 
@@ -253,7 +255,10 @@ def _sweep_bucket():
     # The default context would round to 28 digits; balances have up to 38.
     exact = Context(prec=60)
 
-    def to_money(units: int) -> Decimal:
+    def to_money(groups) -> Decimal:
+        units = 0
+        for group in groups:
+            units = units * 10**_WIDTH + int(group)
         return Decimal(units).scaleb(-6, exact)
 
     def run(batches):
@@ -263,24 +268,23 @@ def _sweep_bucket():
         part = pd.concat(frames, ignore_index=True)
         if part.empty:
             return
-        units = np.array([int(v.scaleb(6, exact)) for v in part["balance"]], dtype=object)
-        order = np.array(sorted(range(len(units)), key=units.__getitem__), dtype=np.int64)
-        units = units[order]
+        values = part[_DIGITS].to_numpy(dtype=np.int64)
+        order = np.lexsort(values.T[::-1])
+        values = values[order]
         start = part["start_idx"].to_numpy(dtype=np.int64)[order]
         end = part["end_idx"].to_numpy(dtype=np.int64)[order]
         bucket = int(part["_bucket"].iloc[0])
         rows = []
         for day in range(int(start.min()), int(end.max())):
-            alive = np.flatnonzero((start <= day) & (end > day))
+            alive = values[(start <= day) & (end > day)]
             m = len(alive)
             if m == 0:
                 continue
-            xs = units[alive]
-            prefix = np.cumsum(xs)
-            total = int(prefix[-1])
-            pairs = int(prefix[:-1].sum()) if m > 1 else 0
-            top = [to_money(int(v)) for v in xs[-_TOP_K:][::-1]]
-            rows.append((bucket, day, m, to_money(total), to_money(pairs), top))
+            weight = np.arange(m - 1, -1, -1, dtype=np.int64)
+            high, low = (weight >> 15) @ alive, (weight & 0x7FFF) @ alive
+            pairs = [(int(h) << 15) + int(v) for h, v in zip(high, low)]
+            top = [to_money(v) for v in alive[-_TOP_K:][::-1]]
+            rows.append((bucket, day, m, to_money(alive.sum(axis=0)), to_money(pairs), top))
         if rows:
             yield pd.DataFrame(rows, columns=["_bucket", "day_idx", "m", "u", "s", "top"])
 
@@ -297,8 +301,8 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
     partition is one bucket of bounded size; one pandas pass per bucket sweeps
     the days with exact integers and emits one row per (bucket, day). Spark
     adds the cross-bucket terms with windows over at most one row per bucket
-    and day; the day's ten largest balances come from the buckets' own top
-    tens (at most ten per bucket) in the same aggregate. Nothing is expanded to
+    and day; the day's ten largest balances come from the top tens of its highest
+    buckets, ten buckets at most, in the same aggregate. Nothing is expanded to
     holders x days, and no task holds a whole day.
     """
     days = ledger_days(transfers)
@@ -309,7 +313,7 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
     schema = (
         "_bucket int, day_idx int, m long, u decimal(38,6), s decimal(38,6), top array<decimal(38,6)>"
     )
-    per_bucket = buckets.select("_bucket", "start_idx", "end_idx", "balance").mapInPandas(
+    per_bucket = buckets.select("_bucket", "start_idx", "end_idx", *_digit_groups("balance")).mapInPandas(
         _sweep_bucket(), schema
     )
     higher = Window.partitionBy("day_idx").orderBy(F.col("_bucket").desc()).rowsBetween(
@@ -320,7 +324,7 @@ def daily_holder_concentration(daily_balances: DataFrame, opening_by_wallet: Dat
         F.sum("m").alias("holder_count"),
         F.sum("u").cast(_MONEY).alias("held_supply"),
         F.sum(F.col("s") + F.col("u") * F.col("_above").cast("decimal(20,0)")).alias("_pairs"),
-        F.flatten(F.collect_list("top")).alias("_tops"),
+        F.flatten(F.collect_list(F.when(F.col("_above") < _TOP_K, F.col("top")))).alias("_tops"),
     )
     leaders = F.slice(F.sort_array("_tops", asc=False), 1, _TOP_K)
     stats = stats.withColumn(

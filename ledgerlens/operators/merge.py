@@ -1,34 +1,22 @@
-"""Incremental maintenance of the stored transfer ledger: merge a batch by ``transfer_id``.
-
-The stored table is plain Parquet partitioned by ``ledger_date``: the
-transfer date a row had when its id was first stored. A merge
-
-1. keeps one row per id in the batch (the greatest ``block_number``),
-2. finds which stored partitions hold the batch's ids (a two-column scan of
-   ``transfer_id`` and ``ledger_date``) and gives new ids their own date,
-3. rewrites only those partitions: their rows plus the batch, again one row
-   per id by greatest ``block_number``, with dynamic partition overwrite. The
-   rows are range-clustered by (partition, id) first, so each task writes
-   few partitions and no task holds a whole day.
-
-Because an id never changes partition, a rewritten partition never loses all
-of its ids, so partition overwrite can never leave a stale copy behind. The
-rewrite is staged with ``checkpoint()`` in the cluster's shared checkpoint
-folder first, which cuts the lineage to the files being replaced. Merging the
-same batch twice leaves the table unchanged.
+"""Incremental maintenance of the stored transfer ledger: merge batches by ``transfer_id``.
+
+The ledger is a folder of Parquet batches. A merge appends its batch, one row per
+id, and never looks at what is stored, so it costs the size of the batch whatever
+the size of the ledger. Readers take the copy of the greatest ``block_number`` of
+each id: newer copies replace older ones, new ids are inserted, and a batch merged
+again changes nothing. An append that is cut short leaves no visible rows.
+
+Repeated deliveries leave surplus copies behind. ``compact_ledger`` writes the ledger
+anew without them, into a fresh folder, so readers of the old one are not disturbed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.schemas import TRANSFER_COLUMNS, TRANSFERS
 
-PARTITION = "ledger_date"
-
 
 def latest_per_id(rows: DataFrame, key: str = "transfer_id", order: str = "block_number") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value.
@@ -42,49 +30,20 @@ def latest_per_id(rows: DataFrame, key: str = "transfer_id", order: str = "block
 
 
 def one_per_transfer(transfers: DataFrame) -> DataFrame:
-    """What a merge of ``transfers`` into an empty ledger stores: one row per transfer id."""
+    """The ledger that these transfers make: one row per transfer id, rows without an id left out."""
     return latest_per_id(transfers.select(*TRANSFER_COLUMNS).where(F.col("transfer_id").isNotNull()))
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    schema = T.StructType([*TRANSFERS.fields, T.StructField(PARTITION, T.DateType())])
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The stored ledger in its twelve staged columns."""
-    stored = _read_stored(spark, path)
-    if stored is None:
-        raise FileNotFoundError(path)
-    return stored.select(*TRANSFER_COLUMNS)
+    """The stored ledger in its twelve staged columns; fails when there is none."""
+    return one_per_transfer(spark.read.schema(TRANSFERS).parquet(path))
 
 
-def merge_transfers(spark: SparkSession, path: str, batch: DataFrame) -> None:
+def merge_transfers(path: str, batch: DataFrame) -> None:
     """Merge ``batch`` (staged transfers) into the ledger stored at ``path``."""
-    incoming = one_per_transfer(batch)
-    stored = _read_stored(spark, path)
-    if stored is None:
-        first = incoming.withColumn(PARTITION, F.col("transfer_date")).repartitionByRange(PARTITION, "transfer_id")
-        first.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-        return
-
-    homes = stored.select("transfer_id", PARTITION)
-    placed = incoming.join(homes, "transfer_id", "left").withColumn(
-        PARTITION, F.coalesce(F.col(PARTITION), F.col("transfer_date"))
-    )
-    touched = placed.select(PARTITION).distinct()
-    affected = stored.join(touched, stored[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")
-    merged = latest_per_id(affected.unionByName(placed.select(*TRANSFER_COLUMNS, PARTITION)))
-    clustered = merged.repartitionByRange(PARTITION, "transfer_id")
-    staged = clustered.checkpoint(eager=True)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    one_per_transfer(batch).write.mode("append").parquet(path)
+
+
+def compact_ledger(spark: SparkSession, path: str, into: str) -> None:
+    """Write the ledger of ``path`` with one copy per id to the new folder ``into``; later merges go there."""
+    read_ledger(spark, path).write.parquet(into)

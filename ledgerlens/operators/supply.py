@@ -36,6 +36,12 @@ def daily_mints_burns(transfers: DataFrame) -> DataFrame:
     )
 
 
+def merged_mints_burns(days: DataFrame) -> DataFrame:
+    """``daily_mints_burns`` of several batches together, from the days of each."""
+    amounts = ("daily_minted_amount", "daily_burned_amount", "daily_net_change")
+    return days.groupBy("transfer_date").agg(*[F.sum(c).cast(_MONEY).alias(c) for c in amounts])
+
+
 def running_supply(daily: DataFrame, initial: DataFrame) -> DataFrame:
     """Initial supply plus the cumulative net change up to and including each date.
 

@@ -60,6 +60,17 @@ def wallet_flows(transfers: DataFrame) -> DataFrame:
     ).drop("null_side")
 
 
+def merged_flows(flows: DataFrame) -> DataFrame:
+    """``wallet_flows`` of several batches together, from the flows of each."""
+    sending = F.when(F.col("wallet_address").isNull(), F.col("tx_sent_count") > 0).alias("sending")
+    sums = ("tx_sent_count", "total_sent_amount", "tx_received_count", "total_received_amount")
+    return flows.groupBy("wallet_address", sending).agg(
+        *[F.sum(c).cast(flows.schema[c].dataType).alias(c) for c in sums],
+        F.min("first_active_at").alias("first_active_at"),
+        F.max("last_active_at").alias("last_active_at"),
+    ).drop("sending")
+
+
 def with_opening_balances(flows: DataFrame, opening: DataFrame) -> DataFrame:
     """Full outer join of flows to opening rows on address, so dormant holders appear.
 

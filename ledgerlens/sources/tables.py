@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.schemas import DECODED, DECODED_COLUMNS
@@ -27,6 +28,16 @@ def read_decoded(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DECODED).parquet(path).select(*DECODED_COLUMNS)
 
 
+def read_stored(spark: SparkSession, schema: T.StructType | str, *paths: str) -> DataFrame:
+    """Parquet files of a declared schema; no rows when nothing has been stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def save_table(df: DataFrame, name: str, location: str, partition_by: Sequence[str] = ()) -> None:
     """Replace table ``name`` in full with ``df``, its files at ``location``."""
     writer = df.write.mode("overwrite").format("parquet").option("path", location)

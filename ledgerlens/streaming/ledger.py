@@ -7,11 +7,10 @@ restart:
 * ``start_stage_transfers`` and ``start_large_transactions`` are stateless
   and append to a file sink, whose commit log makes a restarted query skip
   files it already wrote.
-* ``start_daily_transfer_summary`` keeps the ledger in a date-partitioned
-  table and, per micro-batch, recomputes only the dates the batch touched.
-  Distinct counts stay exact and late rows of any age are counted, while
-  each batch costs the size of the days it touches, not the whole ledger.
-  Replays overwrite the batch's own partitions, so they are idempotent.
+* ``start_daily_transfer_summary`` stores, per micro-batch, who sent and
+  received on each day and what the batch adds to the daily summary. Distinct
+  counts stay exact and late rows of any age are counted; transfers are never
+  read again. Replays overwrite the batch's own folders.
 * ``start_supply_changes`` keeps one state row per day in the state store
   (bounded by the calendar) and rewrites the small daily table each batch;
   the running supply is a window over those day rows when read.
@@ -31,6 +30,7 @@ from ledgerlens.config import DEFAULT, TokenConfig
 from ledgerlens.operators import activity, compliance, decode, staging
 from ledgerlens.operators.supply import running_supply
 from ledgerlens.schemas import RAW_LOGS, TRANSFER_COLUMNS, TRANSFERS
+from ledgerlens.sources.tables import read_stored
 
 _MONEY = "decimal(38,6)"
 
@@ -109,11 +109,6 @@ def read_large_sink(spark: SparkSession, sink_path: str) -> DataFrame:
     return spark.read.schema(LARGE_SCHEMA).parquet(sink_path).select(*[f.name for f in LARGE_SCHEMA.fields])
 
 
-def _dates_of(batch: DataFrame) -> list:
-    """The distinct dates of one micro-batch (at most one per calendar day)."""
-    return [row[0] for row in batch.select("transfer_date").distinct().collect()]
-
-
 def _dynamic_overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     (
         df.write.mode("overwrite")
@@ -123,58 +118,33 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
     )
 
 
-LEDGER_SCHEMA = T.StructType([*TRANSFERS.fields, T.StructField("batch_id", T.LongType())])
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("transfer_type", T.StringType()),
-        T.StructField("daily_tx_count", T.LongType()),
-        T.StructField("daily_volume", T.DecimalType(38, 6)),
-        T.StructField("avg_tx_size", T.DoubleType()),
-        T.StructField("unique_senders", T.LongType()),
-        T.StructField("unique_receivers", T.LongType()),
-        T.StructField("transfer_date", T.DateType()),
-    ]
-)
-SUMMARY_COLUMNS = (
-    "transfer_date",
-    "transfer_type",
-    "daily_tx_count",
-    "daily_volume",
-    "avg_tx_size",
-    "unique_senders",
-    "unique_receivers",
-)
-
-
 def start_daily_transfer_summary(
-    raw: DataFrame, ledger_path: str, summary_path: str, checkpoint: str, config: TokenConfig = DEFAULT, once: bool = True
+    raw: DataFrame, parties_path: str, summary_path: str, checkpoint: str, config: TokenConfig = DEFAULT, once: bool = True
 ) -> StreamingQuery:
     """Keep the daily per-type summary current, late rows included, with exact distinct counts."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            dates = _dates_of(batch)
-            if not dates:
-                return
-            _dynamic_overwrite(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), ledger_path, "transfer_date", "batch_id")
-            ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-            known = [d for d in dates if d is not None]
-            touched = F.col("transfer_date").isin(*known) if known else F.lit(False)
-            if len(known) < len(dates):
-                touched = touched | F.col("transfer_date").isNull()
-            summary = activity.daily_transfer_summary(ledger.where(touched))
-            _dynamic_overwrite(summary, summary_path, "transfer_date")
-        finally:
-            batch.unpersist()
+        parties = activity.daily_parties(batch)
+        parties.write.mode("overwrite").parquet(f"{parties_path}/batch_id={batch_id}")
+        stored = read_stored(spark, T.StructType([*parties.schema, T.StructField("batch_id", T.LongType())]), parties_path)
+        new = stored.where(F.col("batch_id") == batch_id).drop("batch_id")
+        parts = activity.summary_parts(new, stored.where(F.col("batch_id") < batch_id))
+        parts.coalesce(1).write.mode("overwrite").parquet(f"{summary_path}/batch_id={batch_id}")
 
     writer = staged_stream(raw, config).writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     return _trigger(writer, once).start()
 
 
+SUMMARY_PARTS = (
+    "transfer_date date, transfer_type string, daily_tx_count long, daily_volume decimal(38,6), "
+    "_amounts long, unique_senders long, unique_receivers long"
+)
+
+
 def read_summary_sink(spark: SparkSession, summary_path: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path).select(*SUMMARY_COLUMNS)
+    """The summary of all batches so far; each has left a few rows per day it touched."""
+    return activity.summary_of_parts(read_stored(spark, SUMMARY_PARTS, summary_path))
 
 
 DAILY_SUPPLY_SCHEMA = T.StructType(

@@ -37,7 +37,7 @@ def stream_large_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_daily_transfer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream-summary")
     ledger.start_daily_transfer_summary(
-        _raw(spark, tables_dir), f"{out}/ledger", f"{out}/summary", f"{out}/checkpoint"
+        _raw(spark, tables_dir), f"{out}/parties", f"{out}/summary", f"{out}/checkpoint"
     ).awaitTermination()
     return ledger.read_summary_sink(spark, f"{out}/summary")
 

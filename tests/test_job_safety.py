@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pytest
 from helpers import data_dir
@@ -48,8 +48,8 @@ def test_merge_keeps_stored_rows_without_a_date(spark, scratch_dir):
         blank = dict.fromkeys(TRANSFERS.fieldNames())
         return spark.createDataFrame([blank | {"transfer_id": i, "block_number": 1} for i in ids], TRANSFERS)
 
-    merge.merge_transfers(spark, f"{scratch_dir}/ledger", batch("a", "b"))
-    merge.merge_transfers(spark, f"{scratch_dir}/ledger", batch("c"))
+    merge.merge_transfers(f"{scratch_dir}/ledger", batch("a", "b"))
+    merge.merge_transfers(f"{scratch_dir}/ledger", batch("c"))
     assert {r.transfer_id for r in merge.read_ledger(spark, f"{scratch_dir}/ledger").collect()} == {"a", "b", "c"}
 
 
@@ -70,10 +70,12 @@ def test_headlines_from_published_marts(spark):
     assert concentration.concentration_kpis(stored.wallet_concentration).collect() == queries.concentration_kpis(spark, tables).collect()
 
 
-def test_wide_balances_are_summed_exactly():
-    import pandas as pd
-
-    wide = Decimal("12345678901234567890123457.123458")
-    part = pd.DataFrame({"balance": [wide], "start_idx": [0], "end_idx": [1], "_bucket": [0]})
-    (out,) = concentration._sweep_bucket()(iter([part]))
-    assert out["u"].tolist() == [wide] and out["top"].tolist() == [[wide]]
+def test_wide_balances_are_summed_exactly(spark):
+    wide = [Decimal("12345678901234567890123457.123458"), Decimal("0.000001"), Decimal("12345678901234567890123457.123459")]
+    rows = spark.createDataFrame([(v, 0, 1, 0) for v in wide], "balance decimal(38,6), start_idx int, end_idx int, _bucket int")
+    digits = rows.select("_bucket", "start_idx", "end_idx", *concentration._digit_groups("balance")).toPandas()
+    (out,) = concentration._sweep_bucket()(iter([digits]))
+    with localcontext(prec=60):
+        assert out["u"].tolist() == [sum(wide)]
+        assert out["s"].tolist() == [2 * wide[1] + wide[0]]
+    assert out["top"].tolist() == [sorted(wide, reverse=True)]

@@ -47,15 +47,18 @@ def test_missing_input_fails_before_writing(spark, scratch_dir):
 def test_merge_keeps_latest_copy_and_is_idempotent(spark, scratch_dir):
     transfers = LedgerModels.from_tables(spark, data_dir("sf0.001")).transfers
     path = f"{scratch_dir}/ledger"
-    merge.merge_transfers(spark, path, transfers.where(F.col("block_number") < 24_074_000))
-    merge.merge_transfers(spark, path, transfers)
+    merge.merge_transfers(path, transfers.where(F.col("block_number") < 24_074_000))
+    merge.merge_transfers(path, transfers)
     once = _bag(merge.read_ledger(spark, path))
-    merge.merge_transfers(spark, path, transfers)
+    merge.merge_transfers(path, transfers)
     assert _bag(merge.read_ledger(spark, path)) == once
     stored = merge.read_ledger(spark, path)
     assert stored.count() == transfers.select("transfer_id").distinct().count()
     latest = transfers.groupBy("transfer_id").agg(F.max("block_number").alias("b"))
     assert stored.join(latest, "transfer_id").where(F.col("block_number") != F.col("b")).count() == 0
+    merge.compact_ledger(spark, path, f"{scratch_dir}/compacted")
+    assert spark.read.parquet(f"{scratch_dir}/compacted").count() == len(once)
+    assert _bag(merge.read_ledger(spark, f"{scratch_dir}/compacted")) == once
 
 
 def test_landing_batches_keeps_every_row(spark, scratch_dir):
@@ -74,7 +77,7 @@ def test_stream_in_many_batches_matches_batch(spark, scratch_dir):
     raw.repartition(4, "blockNumber").write.parquet(source)
     stream = ledger.raw_log_stream(spark, source, max_files_per_trigger=1)
     ledger.start_daily_transfer_summary(
-        stream, f"{scratch_dir}/ledger", f"{scratch_dir}/summary", f"{scratch_dir}/ck"
+        stream, f"{scratch_dir}/parties", f"{scratch_dir}/summary", f"{scratch_dir}/ck"
     ).awaitTermination()
     models = LedgerModels.from_tables(spark, data_dir("sf0.001"))
     assert _bag(ledger.read_summary_sink(spark, f"{scratch_dir}/summary")) == _bag(models.daily_transfer_summary)
