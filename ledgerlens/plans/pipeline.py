@@ -28,8 +28,8 @@ def ingest_transfer_logs(
 ) -> DataFrame:
     """Read raw logs, keep the token's Transfer events in the window, decode, write, read back.
 
-    Filter and decode are one projection over the scan, so the job is a single
-    map-only stage followed by a write partitioned by ``transfer_date``.
+    Filter and decode are one projection over the scan; one shuffle then brings each day's
+    rows together for the write partitioned by ``transfer_date``.
     """
     raw = read_raw_logs(spark, raw_path)
     decoded = decode.decode_logs(decode.filter_logs(raw, config), config)

@@ -19,8 +19,12 @@ from ledgerlens.schemas import DECODED, DECODED_COLUMNS
 
 
 def write_decoded(decoded: DataFrame, path: str) -> None:
-    """Replace the decoded table at ``path``, partitioned by ``transfer_date``."""
-    decoded.select(*DECODED_COLUMNS).write.mode("overwrite").partitionBy("transfer_date").parquet(path)
+    """Replace the decoded table at ``path``, partitioned by ``transfer_date``.
+
+    The rows of a day are brought together first, whatever order they arrive in, so a day has few
+    files; adaptive execution splits a day that is too large for one task.
+    """
+    decoded.select(*DECODED_COLUMNS).hint("rebalance", F.col("transfer_date")).write.mode("overwrite").partitionBy("transfer_date").parquet(path)
 
 
 def read_decoded(spark: SparkSession, path: str) -> DataFrame:
