@@ -31,5 +31,18 @@ def test_links_match_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_a_tight_cluster_has_all_its_links(spark):
+    rng = np.random.default_rng(5)
+    vectors = (rng.standard_normal(16) + 0.12 * rng.standard_normal((6000, 16))).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(0) - 1
+    found = by_id(near_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], SCHEMA)), "vec_id")
+    counts = np.array([found[i].n_links for i in range(len(vectors))])
+    assert expected.mean() > 5000
+    assert (counts <= expected).all()
+    assert counts.sum() >= 0.999 * expected.sum()
+    assert {r.component_id for r in found.values()} == {0}
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
