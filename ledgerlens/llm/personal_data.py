@@ -6,12 +6,11 @@ Kinds and their checks:
 * ip: four numbers of at most 255;
 * card: 14 to 19 digits that pass the Luhn check;
 * phone: a leading plus and 10 to 15 digits;
-* iban: a bank account number that passes the mod-97 check.
+* iban: a bank account number of its country's length that passes the mod-97 check.
 
 Every confirmed span has a score. A word nearby that names the kind ("card",
 "Telefon") raises it; words that point elsewhere ("version", "order") lower it.
-Emails, ips, cards and phones are always reported whatever their score, so a
-caller can filter; an iban is reported from ``IBAN_SCORE`` on.
+Spans are always reported whatever their score, so a caller can filter.
 
 The patterns consume each run of characters once (possessive quantifiers, and a
 start only where a run starts), so a very long text takes time in proportion to
@@ -28,13 +27,33 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import whole
 
+#: Countries by the length of their bank account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "GI IL IQ OM SO TL", 24: "AD AE CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Each country's numbers in one piece or in groups of four; what follows a number is not taken with it."""
+
+    def rest(length: int) -> str:
+        fours, left = divmod(length - 4, 4)
+        return rf"(?:[A-Z0-9]{{{length - 4}}}|(?: [A-Z0-9]{{4}}){{{fours}}}" + (rf" [A-Z0-9]{{{left}}})" if left else ")")
+
+    numbers = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, codes in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 LOCAL = r"[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+    "iban": _iban_pattern(),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: A text without this character or digit has no span of the kind.
@@ -50,7 +69,6 @@ NAMED_BY = {
 }
 POINTS_ELSEWHERE = "version|order|invoice|serial|isbn|release"
 CONTEXT = 40
-IBAN_SCORE = 0.5
 
 _SPAN = "array<struct<start:int,end:int,match:string>>"
 
@@ -118,8 +136,7 @@ def _spans_of(kind: str, rank: int, text: Column) -> Column:
             F.lit(kind).alias("kind"), span["match"].alias("match"), _score(kind, text, span).alias("score"),
         )
 
-    spans = F.transform(F.filter(proposed, lambda span: _confirmed(kind, span["match"])), scored)
-    return spans if kind in BASE_KINDS else F.filter(spans, lambda span: span["score"] >= IBAN_SCORE)
+    return F.transform(F.filter(proposed, lambda span: _confirmed(kind, span["match"])), scored)
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

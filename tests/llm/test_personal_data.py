@@ -83,5 +83,14 @@ def test_checksum_and_context(spark):
     assert found[4].found[0].score < found[5].found[0].score
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"{before}{n}{after}" for n in numbers for before in ("IBAN ", "Invoice 4711, please pay to ") for after in ("", " BIC CAIXESBB", " 12 EUR", ".")]
+    found = by_id(personal_spans(documents(spark, list(enumerate(texts)))))
+    for i, text in enumerate(texts):
+        assert [s.match for s in found[i].found if s.kind == "iban"] == [numbers[i // 8]], text
+    assert found[8 * 6 + 4].found[0].score < found[8 * 6].found[0].score
+
+
 def test_empty_table(spark):
     assert personal_data_report(documents(spark, [(1, "a")]).limit(0)).count() == 0
