@@ -7,14 +7,15 @@ result to the cluster's shared folder before the next one reads it:
 2. exact_copies: one document of each group of equal texts stays;
 3. near_copies: one document of each group of near-duplicates stays;
 4. mixing: documents are taken, repeated or left out so that sources reach their weights;
-5. packing: the mixed documents are assigned to padded batches.
+5. packing: the mixed documents are assigned to padded batches by their exact token counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, length_buckets, simhash, source_mixing
+from ledgerlens.llm import exact_dedup, length_buckets, simhash, source_mixing, token_counts
 from ledgerlens.llm import toxicity as toxicity_model
 from ledgerlens.llm.staging import staged
 
@@ -36,7 +37,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return length_buckets.pack(docs)
+    counted = token_counts.token_counts(docs, token_counts.vocabulary_file())
+    return length_buckets.pack(counted, F.col("n_tokens"))
 
 
 STAGES = [

@@ -6,9 +6,8 @@ with production parameters and returns a DataFrame.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing, token_counts
 from ledgerlens.llm import repeated_passages as passages
@@ -30,8 +29,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The padded batch of every piece of every document."""
-    return length_buckets.pack(_table(spark, tables_dir, "documents"))
+    """The padded batch of every piece of every document, by exact token counts."""
+    counted = token_counts.token_counts(_table(spark, tables_dir, "documents"), token_counts.vocabulary_file())
+    return length_buckets.pack(counted, F.col("n_tokens"))
 
 
 def source_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,9 +55,8 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The byte-level BPE tokens of every document; the vocabulary file lies in ``TOKENIZER_DIR``."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return token_counts.token_counts(_table(spark, tables_dir, "documents"), file.read())
+    """The byte-level BPE tokens of every document."""
+    return token_counts.token_counts(_table(spark, tables_dir, "documents"), token_counts.vocabulary_file())
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

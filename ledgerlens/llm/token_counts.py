@@ -21,6 +21,7 @@ repeat an id each get their row.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -158,6 +159,12 @@ def compiled(definition: str) -> Transducer:
     return Transducer(Vocabulary(definition))
 
 
+def vocabulary_file() -> str:
+    """The content of the byte-level vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_counts(docs: DataFrame, definition: str, limit: int = LIMIT) -> DataFrame:
     """Per document: doc_id, n_bytes, n_tokens, over_limit. ``definition`` is the vocabulary file's content."""
 

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
+import corpus_pipeline
+from ledgerlens.llm import queries
 from ledgerlens.llm.length_buckets import best_boundaries, pack
 from llm.helpers import documents
 
@@ -45,5 +49,19 @@ def test_every_token_is_packed_once(spark):
     assert len({r.padded_length for r in out if r.batch}) <= 4
 
 
+def test_documents_are_packed_by_tokens(spark, scratch_dir):
+    texts = ["Well, \"no\" - it's (almost) over; isn't it? " * 200, "x7-" * 4000, "short", ""]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = {i: len(tokenizer.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}
+    docs = documents(spark, list(enumerate(texts)))
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for packed in (queries.packed_batches(spark, scratch_dir), corpus_pipeline.packing(spark, docs, scratch_dir)):
+        found = Counter()
+        for r in packed.collect():
+            found[r.doc_id] += r.length
+            assert r.length <= 2048
+        assert found == expected
+
+
 def test_empty_table(spark):
     assert pack(documents(spark, [(1, "a")]).limit(0)).count() == 0
