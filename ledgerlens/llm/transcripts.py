@@ -8,8 +8,8 @@ algorithm finds the most likely roles of all lines together, so that an unmarked
 settled by its neighbours. The model's probabilities are smoothed counts over transcripts
 with known roles.
 
-Each transcript is decoded in blocks of ``BLOCK_LINES`` lines that start from the last
-block's role, so memory does not grow with a transcript's length.
+Each transcript is decoded as a whole, however long it is; the way back takes one byte per
+state and line.
 
 Defined results for odd input: NULL, empty and blank transcripts have no turns and render
 as an empty text; rows that repeat an id are parsed separately.
@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,7 +34,6 @@ MARKERS = {
     "assistant": r"assistant|ai|bot|model|agent|answer|a|response",
 }
 NAMED = re.compile(r"^\s*(?:#{2,4}\s*|\[|<\|?|\*\*)?(?:" + "|".join(f"(?P<{role}>{names})" for role, names in MARKERS.items()) + r")(?:\s*(?::|\]|\|?>|\*\*)+|(?<=\w)\s*$)\s*", re.I)
-BLOCK_LINES = 2_000
 TURN_OPEN, TURN_CLOSE = "<|{role}|>\n", "\n<|end|>\n"
 
 
@@ -72,31 +70,30 @@ class RoleModel:
                     self.following[i, j] = -np.inf
         self.first[[not begins for _, begins in STATES]] = -np.inf
 
-    def roles(self, features: list[tuple[int, ...]], before: int | None = None) -> list[int]:
-        """The most likely state of each line, given the state before the first."""
-        emitted = sum(seen[:, [f[i] for f in features]] for i, seen in enumerate(self.seen))
-        best = (self.first if before is None else self.following[before]) + emitted[:, 0]
-        back = []
-        for t in range(1, len(features)):
-            ways = best[:, None] + self.following
-            back.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + emitted[:, t]
+    def roles(self, features: list[tuple[int, ...]]) -> list[int]:
+        """The most likely state of each line."""
+        back = np.zeros((len(features), len(STATES)), dtype=np.uint8)
+        best = self.first
+        for t, line in enumerate(features):
+            if t:
+                ways = best[:, None] + self.following
+                back[t] = ways.argmax(axis=0)
+                best = ways.max(axis=0)
+            best = best + sum(seen[:, value] for seen, value in zip(self.seen, line))
         path = [int(best.argmax())]
-        for step in reversed(back):
+        for step in back[:0:-1]:
             path.append(int(step[path[-1]]))
         return path[::-1]
 
     def turns(self, text: str | None) -> list[dict[str, str]]:
         """The transcript's turns, without speaker markers."""
         turns: list[tuple[str, list[str]]] = []
-        lines, state = described(text), None
-        while block := list(islice(lines, BLOCK_LINES)):
-            path = self.roles([features for _, features in block], state)
-            for (line, features), state in zip(block, path):
-                role, begins = STATES[state]
-                if begins:
-                    turns.append((role, []))
-                turns[-1][1].append(NAMED.sub("", line, count=1) if begins and features[0] else line)
+        lines = list(described(text))
+        for (line, features), state in zip(lines, self.roles([features for _, features in lines])):
+            role, begins = STATES[state]
+            if begins:
+                turns.append((role, []))
+            turns[-1][1].append(NAMED.sub("", line, count=1) if begins and features[0] else line)
         return [{"role": role, "text": "\n".join(said).strip()} for role, said in turns]
 
 

@@ -49,6 +49,14 @@ def test_viterbi_is_the_best_path(model):
     assert score(model.roles(features)) == pytest.approx(max(map(score, paths)))
 
 
+def test_long_transcripts_follow_the_best_path(model):
+    lines = [line for _, text, _, _ in chats(400, 3) for line in text.split("\n")]
+    for start in range(0, 200, 4):
+        text = "\n".join(lines[start : start + 2100])
+        states = [transcripts.STATES[s] for s in model.roles([f for _, f in transcripts.described(text)])]
+        assert [t["role"] for t in model.turns(text)] == [role for role, begins in states if begins]
+
+
 def test_odd_transcripts(spark, model):
     rows = [(1, None), (2, ""), (3, " \n\n"), (4, "User: hi\n" * 7_000), (5, "User:"), (5, "User:")]
     out = transcripts.parse_transcripts(spark.createDataFrame(rows, "conv_id long, text string"), model).collect()
