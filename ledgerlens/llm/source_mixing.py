@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import staged
-from ledgerlens.llm.text import WORD, whole, word_count
+from ledgerlens.llm.text import word_count
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -111,15 +111,12 @@ def source_mix(docs: DataFrame, seed: int = SEED, block_words: int = BLOCK_WORDS
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them: a row per pass, the last one cut where its block ends."""
-    mix = source_mix(docs).where("taken > 0").select(F.col("doc_id").alias("of"), "size", "taken")
+    """The documents as the mix takes them: a row per pass.
+
+    Documents stay whole: the one in which a shard's quota ends is taken once more if that
+    comes nearer the quota than leaving it out.
+    """
+    copies = F.when(F.col("size") > 0, F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size")))).otherwise(0)
+    mix = source_mix(docs).select(F.col("doc_id").alias("of"), copies.alias("_copies")).where("_copies > 0")
     rows = docs.join(mix.dropDuplicates(["of"]), docs["doc_id"].eqNullSafe(F.col("of")))
-    last = F.ceil(F.col("taken") / F.col("size")) - 1
-    rows = rows.withColumn("_pass", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    words = F.least(F.col("taken") - F.col("_pass") * F.col("size"), F.col("size"))
-    spaced = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    text = F.when(words == F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(spaced, F.lit(1), words.cast("int")), ""))
-    rows = rows.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length(whole()).cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+    return rows.withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)

@@ -56,15 +56,20 @@ def test_highest_quotients_win(spark):
         assert {r.source: r.quota for r in sainte_lague(frame, [], ["source"]).collect()} == {s: expected[s] for s in votes}
 
 
-def test_mixed_documents_hold_the_taken_words(spark):
+def test_mixed_documents_are_whole_and_nearest_to_the_taken_words(spark):
     docs = documents(spark, rows())
-    words = Counter()
+    texts, words = {i: text for i, text, _ in rows()}, Counter()
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     for r in mixed.collect():
         words[r.doc_id] += len(r.text.split())
+        assert r.text == texts[r.doc_id]
         assert r.n_chars == len(r.text)
-    assert words == Counter({i: r.taken for i, r in by_id(source_mix(docs)).items() if r.taken})
+    mix = by_id(source_mix(docs))
+    cut = [i for i, r in mix.items() if r.size and r.taken % r.size]
+    assert 0 < len(cut) <= len({source for _, _, source in rows()})
+    assert all(abs(words[i] - mix[i].taken) <= mix[i].size / 2 for i in cut)
+    assert all(words[i] == r.taken for i, r in mix.items() if i not in cut)
 
 
 def test_empty_table(spark):
