@@ -75,10 +75,11 @@ def pack(docs: DataFrame, tokens: Column | None = None, context: int = CONTEXT,
         held = int(counts[(lengths > shorter) & (lengths <= boundary)].sum())
         padded = F.when(F.col("length") <= boundary, boundary).otherwise(padded)
         shards = F.when(F.col("length") <= boundary, -(-held // SHARD_ROWS)).otherwise(shards)
-    padded = F.when(F.col("length") > 0, padded)
-    rows = pieces.withColumns({"padded_length": padded, "_shard": F.pmod(F.xxhash64("doc_id", "piece"), shards)})
+    rows = pieces.where("length > 0").withColumns({"padded_length": padded, "_shard": F.pmod(F.xxhash64("doc_id", "piece"), shards)})
     order = Window.partitionBy("padded_length", "_shard").orderBy(F.xxhash64("piece", "doc_id"), "doc_id", "piece")
     fits = F.greatest(F.lit(batch_tokens) / F.col("padded_length"), F.lit(1)).cast("long")
     nth = F.floor((F.row_number().over(order) - 1) / fits)
-    batch = F.when(F.col("length") > 0, F.concat_ws("-", "padded_length", "_shard", nth))
-    return rows.select("doc_id", "piece", "length", "padded_length", batch.alias("batch"))
+    batch = F.concat_ws("-", "padded_length", "_shard", nth)
+    packed = rows.select("doc_id", "piece", "length", "padded_length", batch.alias("batch"))
+    nothing = F.lit(None)
+    return packed.union(pieces.where("length = 0").select("*", nothing.cast("int"), nothing.cast("string")))

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -63,5 +64,11 @@ def test_documents_are_packed_by_tokens(spark, scratch_dir):
         assert found == expected
 
 
+def test_texts_without_tokens_stay_spread(spark):
+    docs = documents(spark, [(i, "") for i in range(4000)] + [(5000, "one")]).repartition(4)
+    out = pack(docs).where("length = 0").groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.count("batch").alias("batches")).collect()
+    assert len(out) > 1 and sum(r["rows"] for r in out) == 4000 and not any(r["batches"] for r in out)
+
+
 def test_empty_table(spark):
     assert pack(documents(spark, [(1, "a")]).limit(0)).count() == 0
