@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import collocations as phrases
 from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing, token_counts
 from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
@@ -62,3 +63,8 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without passages that stand earlier."""
     return passages.without_repeated_passages(_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
