@@ -75,7 +75,14 @@ def word_runs(text: str) -> pa.RecordBatch:
     for step in range(1, LONGEST):
         follow.append(np.where(follow[-1] > 0, np.append(at[step:], np.zeros(step, dtype=np.int64))[: len(at)], 0))
     runs = np.stack(follow)[:, follow[1] > 0]
-    keys = [runs[4], runs[2] << 32 | runs[3], runs[0] << 32 | runs[1]]
+    # As many words to a sort key as fit in 63 bits.
+    width = len(names).bit_length()
+    keys = [runs[0]]
+    for column in runs[1:]:
+        if int(keys[0].max(initial=0)).bit_length() + width < 64:
+            keys[0] = keys[0] << width | column
+        else:
+            keys.insert(0, column)
     order = np.lexsort(keys)
     starts = np.append(True, np.any([np.diff(key[order]) != 0 for key in keys], axis=0))[: len(order)]
     first = np.flatnonzero(starts)
