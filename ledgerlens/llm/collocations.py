@@ -53,9 +53,10 @@ _PIECE_END = re.compile(r"[.,;:!?\n\v\f\r]")
 
 
 def word_runs(text: str) -> pa.RecordBatch:
-    """The merged runs of a text: first two words, up to three more, count.
+    """The merged runs of a text by their first two words, the head: head, count, rests, counts.
 
-    Single words and, under an empty head, the number of all words come with their whole counts.
+    ``rests`` lists what follows the head, up to three words each, and ``counts`` how often. Single
+    words and, under an empty head, the number of all words are heads that nothing follows.
     """
     tokens = np.array(text.encode().translate(_READ).replace(b"\n", b" \n ").split(b" ") + [b"\n", b""], dtype=object)
     numbers, words = pd.factorize(tokens)
@@ -92,7 +93,16 @@ def word_runs(text: str) -> pa.RecordBatch:
     heads = pa.concat_arrays([pa.array([""]), names.take(pa.array(single)), pc.binary_join_element_wise(first_word, others[0], "")])
     rests = pa.concat_arrays([pa.array([""] * (len(single) + 1)), pc.binary_join_element_wise(*others[1:], "")])
     merged = np.concatenate([[counts[1:].sum()], counts[single], np.diff(np.append(first, len(order)))])
-    return pa.record_batch([heads, rests, pa.array(merged)], names=["head", "rest", "count"])
+
+    new_head = np.append(True, np.any(np.diff(runs[:2]) != 0, axis=0))[: runs.shape[1]]
+    groups = np.concatenate([np.arange(len(single) + 1), np.flatnonzero(new_head) + len(single) + 1])
+    places = pa.array(np.append(groups, len(merged)), pa.int32())
+
+    def listed(values: pa.Array) -> pa.Array:
+        return pc.binary_join(pa.ListArray.from_arrays(places, values), "\n")
+
+    columns = [heads.take(pa.array(groups)), pa.array(np.add.reduceat(merged, groups)), listed(rests), listed(pa.array(merged).cast(pa.string()))]
+    return pa.record_batch(columns, names=["head", "count", "rests", "counts"])
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -130,11 +140,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
                         yield runs.add_column(0, "lang", pa.array([lang] * len(runs), pa.string()))
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole().alias("text"))
-    runs = texts.mapInArrow(run, "lang string, head string, rest string, count long")
+    runs = texts.mapInArrow(run, "lang string, head string, count long, rests string, counts string")
     # Most heads are rare, and so are all phrases that begin with them.
     met = runs.withColumn("of_head", F.sum("count").over(Window.partitionBy("lang", "head"))).where(F.col("of_head") >= least)
+    each = F.arrays_zip(F.split("rests", "\n", -1).alias("rest"), F.split("counts", "\n").cast("array<long>").alias("count"))
+    single = met.select("lang", "head", F.inline(each).alias("rest", "count"))
     beginnings = F.array_distinct(F.array(*(F.substring_index("rest", JOINT, n) for n in range(1, LONGEST))))
-    longer = met.select("lang", "head", F.explode(beginnings).alias("tail"), "count")
+    longer = single.select("lang", "head", F.explode(beginnings).alias("tail"), "count")
     counted = longer.groupBy("lang", "head", "tail").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
     return counted.select("lang", F.concat("head", "tail").alias("phrase"), "count")
 
