@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import collocations as phrases
 from ledgerlens.llm import exact_dedup, length_buckets, near_vectors, personal_data, simhash, source_mixing, token_counts
+from ledgerlens.llm import nearest_vectors as nearest
 from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
 
@@ -68,3 +69,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words stand together far more often than by chance."""
     return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    return nearest.nearest_vectors(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
