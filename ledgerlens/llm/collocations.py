@@ -42,7 +42,7 @@ LEAST = 100
 LONGEST = 5
 BEST = 2000
 #: Characters of text whose runs are merged at a time.
-MERGED = 1 << 23
+MERGED = 1 << 22
 
 #: Inside phrases, words are joined by the lowest character, so that a phrase's continuations follow it
 #: directly in order. A word's own NUL stands as a tab, which no word contains.
@@ -52,14 +52,14 @@ _WRITTEN = str.maketrans("\0\t", " \0")
 _PIECE_END = re.compile(r"[.,;:!?\n\v\f\r]")
 
 
-def word_runs(text: str) -> pa.RecordBatch:
-    """The merged runs of a text by their first two words, the head: head, count, rests, counts.
+def word_runs(lang: str, text: str) -> pa.RecordBatch:
+    """The merged runs of a text, each with its language in front, and their counts.
 
-    ``rests`` lists what follows the head, up to three words each, and ``counts`` how often. Single
-    words and, under an empty head, the number of all words are heads that nothing follows.
+    Single words and, as the language alone, the number of all words come with their whole counts.
     """
     tokens = np.array(text.encode().translate(_READ).replace(b"\n", b" \n ").split(b" ") + [b"\n", b""], dtype=object)
     numbers, words = pd.factorize(tokens)
+    del tokens
     order = np.argsort(words)
     # 0 ends a piece, 1 is the empty string between two spaces, words follow in order.
     ranks = np.empty(len(words), dtype=np.int64)
@@ -67,9 +67,8 @@ def word_runs(text: str) -> pa.RecordBatch:
     ranks[ranks == ranks[words == b"\n"]] = 0
     at = ranks[numbers]
     at = at[at != 1]
-    names = pa.array([b"", *words[order]], pa.binary()).cast(pa.string())
     further = pa.array([b"", *(b"\0" + word for word in words[order])], pa.binary()).cast(pa.string())
-    counts = np.bincount(at, minlength=len(names))
+    counts = np.bincount(at, minlength=len(further))
     single = np.flatnonzero(counts[1:]) + 1
 
     follow = [at]
@@ -77,7 +76,7 @@ def word_runs(text: str) -> pa.RecordBatch:
         follow.append(np.where(follow[-1] > 0, np.append(at[step:], np.zeros(step, dtype=np.int64))[: len(at)], 0))
     runs = np.stack(follow)[:, follow[1] > 0]
     # As many words to a sort key as fit in 63 bits.
-    width = len(names).bit_length()
+    width = len(further).bit_length()
     keys = [runs[0]]
     for column in runs[1:]:
         if int(keys[0].max(initial=0)).bit_length() + width < 64:
@@ -87,22 +86,13 @@ def word_runs(text: str) -> pa.RecordBatch:
     order = np.lexsort(keys)
     starts = np.append(True, np.any([np.diff(key[order]) != 0 for key in keys], axis=0))[: len(order)]
     first = np.flatnonzero(starts)
-    runs = runs[:, order[first]]
 
-    first_word, *others = (table.take(pa.array(column)) for table, column in zip([names, *[further] * 4], runs))
-    heads = pa.concat_arrays([pa.array([""]), names.take(pa.array(single)), pc.binary_join_element_wise(first_word, others[0], "")])
-    rests = pa.concat_arrays([pa.array([""] * (len(single) + 1)), pc.binary_join_element_wise(*others[1:], "")])
-    merged = np.concatenate([[counts[1:].sum()], counts[single], np.diff(np.append(first, len(order)))])
-
-    new_head = np.append(True, np.any(np.diff(runs[:2]) != 0, axis=0))[: runs.shape[1]]
-    groups = np.concatenate([np.arange(len(single) + 1), np.flatnonzero(new_head) + len(single) + 1])
-    places = pa.array(np.append(groups, len(merged)), pa.int32())
+    def written(columns: list[np.ndarray]) -> pa.Array:
+        return pc.binary_join_element_wise(lang, *(further.take(pa.array(column)) for column in columns), "")
 
-    def listed(values: pa.Array) -> pa.Array:
-        return pc.binary_join(pa.ListArray.from_arrays(places, values), "\n")
-
-    columns = [heads.take(pa.array(groups)), pa.array(np.add.reduceat(merged, groups)), listed(rests), listed(pa.array(merged).cast(pa.string()))]
-    return pa.record_batch(columns, names=["head", "count", "rests", "counts"])
+    names = pa.concat_arrays([pa.array([lang]), written([single]), written(list(runs[:, order[first]]))])
+    merged = np.concatenate([[counts[1:].sum()], counts[single], np.diff(np.append(first, len(order)))])
+    return pa.record_batch([names, pa.array(merged)], names=["run", "count"])
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -136,19 +126,19 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
         for batch in batches:
             for lang, texts in batch.to_pandas().groupby("lang")["text"]:
                 for merged in _merged_texts(texts):
-                    for runs in map(word_runs, _parts(merged)):
-                        yield runs.add_column(0, "lang", pa.array([lang] * len(runs), pa.string()))
+                    for part in _parts(merged):
+                        yield word_runs(lang, part)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole().alias("text"))
-    runs = texts.mapInArrow(run, "lang string, head string, count long, rests string, counts string")
+    head = F.substring_index("run", JOINT, 3)
+    runs = texts.mapInArrow(run, "run string, count long").repartition(head).withColumn("head", head)
     # Most heads are rare, and so are all phrases that begin with them.
-    met = runs.withColumn("of_head", F.sum("count").over(Window.partitionBy("lang", "head"))).where(F.col("of_head") >= least)
-    each = F.arrays_zip(F.split("rests", "\n", -1).alias("rest"), F.split("counts", "\n").cast("array<long>").alias("count"))
-    single = met.select("lang", "head", F.inline(each).alias("rest", "count"))
-    beginnings = F.array_distinct(F.array(*(F.substring_index("rest", JOINT, n) for n in range(1, LONGEST))))
-    longer = single.select("lang", "head", F.explode(beginnings).alias("tail"), "count")
-    counted = longer.groupBy("lang", "head", "tail").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    return counted.select("lang", F.concat("head", "tail").alias("phrase"), "count")
+    met = runs.withColumn("of_head", F.sum("count").over(Window.partitionBy("head"))).where(F.col("of_head") >= least)
+    beginnings = F.array_distinct(F.array(*(F.substring_index("run", JOINT, n) for n in range(3, LONGEST + 2))))
+    longer = met.select("head", F.explode(beginnings).alias("phrase"), "count")
+    counted = longer.groupBy("head", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    lang = F.substring_index("phrase", JOINT, 1)
+    return counted.select(lang.alias("lang"), F.substr("phrase", F.length(lang) + 2).alias("phrase"), "count")
 
 
 def _read_in_order(rows: DataFrame, key: str, parts: str) -> DataFrame:

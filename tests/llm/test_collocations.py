@@ -62,7 +62,7 @@ def test_long_texts_are_counted_in_parts(monkeypatch):
     text = "ab cd, ef gh. " * 40 + "no end here " * 30
     parts = list(phrases._parts(text))
     assert "".join(parts) == text and len(parts) > 3
-    assert sum(phrases.word_runs(p)["count"][0].as_py() for p in parts) == len(text.replace(",", " ").replace(".", " ").split())
+    assert sum(phrases.word_runs("en", p)["count"][0].as_py() for p in parts) == len(text.replace(",", " ").replace(".", " ").split())
 
 
 def test_empty_table_and_clashing_columns(spark):
