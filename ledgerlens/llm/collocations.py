@@ -32,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.staging import staged
@@ -41,6 +41,7 @@ from ledgerlens.llm.text import whole
 LEAST = 100
 LONGEST = 5
 BEST = 2000
+SHARES = 256
 #: Characters of text whose runs are merged at a time.
 MERGED = 1 << 22
 
@@ -189,6 +190,11 @@ def collocations(docs: DataFrame, least: int = LEAST, best: int = BEST) -> DataF
     scored = candidates.select("lang", "phrase", "count", "n", "lefts", "rights").mapInPandas(
         _weakest_cut, "lang string, phrase string, a long, l long, r long, n long, score long"
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
+
+    def best_of(rows: DataFrame, *by: str | Column) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= best)
+
+    # The best of each share come first, so that no task ranks all phrases of a language.
+    ranked = best_of(best_of(scored, "lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))), "lang")
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
