@@ -42,8 +42,10 @@ LEAST = 100
 LONGEST = 5
 BEST = 2000
 SHARES = 256
+#: Rows sent to Spark at a time.
+SENT = 20_000
 #: Characters of text whose runs are merged at a time.
-MERGED = 1 << 22
+MERGED = 1 << 21
 
 #: Inside phrases, words are joined by the lowest character, so that a phrase's continuations follow it
 #: directly in order. A word's own NUL stands as a tab, which no word contains.
@@ -63,36 +65,40 @@ def word_runs(lang: str, text: str) -> pa.RecordBatch:
     del tokens
     order = np.argsort(words)
     # 0 ends a piece, 1 is the empty string between two spaces, words follow in order.
-    ranks = np.empty(len(words), dtype=np.int64)
+    ranks = np.empty(len(words), dtype=np.int32)
     ranks[order] = np.arange(len(words)) + 1
     ranks[ranks == ranks[words == b"\n"]] = 0
     at = ranks[numbers]
     at = at[at != 1]
+    del numbers
     further = pa.array([b"", *(b"\0" + word for word in words[order])], pa.binary()).cast(pa.string())
     counts = np.bincount(at, minlength=len(further))
     single = np.flatnonzero(counts[1:]) + 1
 
     follow = [at]
     for step in range(1, LONGEST):
-        follow.append(np.where(follow[-1] > 0, np.append(at[step:], np.zeros(step, dtype=np.int64))[: len(at)], 0))
+        follow.append(np.where(follow[-1] > 0, np.append(at[step:], np.zeros(step, dtype=np.int32))[: len(at)], 0))
     runs = np.stack(follow)[:, follow[1] > 0]
+    del follow
     # As many words to a sort key as fit in 63 bits.
     width = len(further).bit_length()
-    keys = [runs[0]]
+    keys = [runs[0].astype(np.int64)]
     for column in runs[1:]:
         if int(keys[0].max(initial=0)).bit_length() + width < 64:
             keys[0] = keys[0] << width | column
         else:
-            keys.insert(0, column)
+            keys.insert(0, column.astype(np.int64))
     order = np.lexsort(keys)
     starts = np.append(True, np.any([np.diff(key[order]) != 0 for key in keys], axis=0))[: len(order)]
     first = np.flatnonzero(starts)
+    runs, merged = runs[:, order[first]], np.diff(np.append(first, len(order)))
+    del keys, order, starts
 
     def written(columns: list[np.ndarray]) -> pa.Array:
         return pc.binary_join_element_wise(lang, *(further.take(pa.array(column)) for column in columns), "")
 
-    names = pa.concat_arrays([pa.array([lang]), written([single]), written(list(runs[:, order[first]]))])
-    merged = np.concatenate([[counts[1:].sum()], counts[single], np.diff(np.append(first, len(order)))])
+    names = pa.concat_arrays([pa.array([lang]), written([single]), written(list(runs))])
+    merged = np.concatenate([[counts[1:].sum()], counts[single], merged])
     return pa.record_batch([names, pa.array(merged)], names=["run", "count"])
 
 
@@ -128,7 +134,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
             for lang, texts in batch.to_pandas().groupby("lang")["text"]:
                 for merged in _merged_texts(texts):
                     for part in _parts(merged):
-                        yield word_runs(lang, part)
+                        yield from pa.Table.from_batches([word_runs(lang, part)]).to_batches(SENT)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole().alias("text"))
     head = F.substring_index("run", JOINT, 3)
