@@ -54,5 +54,9 @@ class TokenConfig:
     split_ceiling: int = 9_000
     split_min_span: int = 100
 
+    def __post_init__(self) -> None:
+        if self.decimals > 6:
+            raise ValueError(f"amounts keep 6 decimals, the token has {self.decimals}")
+
 
 DEFAULT = TokenConfig()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlens.config import ZERO_ADDRESS
@@ -199,3 +199,19 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     for frame in frames[1:]:
         report = report.unionByName(frame)
     return report.select("model", "check_name", "column_name", "failures", (F.col("failures") == 0).alias("passed"))
+
+
+def write_checked(model: str, df: DataFrame, path: str) -> tuple[int, int]:
+    """Write a build of ``model`` to ``path``; return its number of rows and of declared checks that fail on it.
+
+    Rows and NULLs are counted while the build is written. Only uniqueness needs a second look,
+    at the key column of the written files.
+    """
+    spec = DECLARED_CHECKS[model]
+    seen = Observation()
+    nulls = {f"null_{column}": F.count_if(F.col(column).isNull()) for column in spec["not_null"]}
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *(count.alias(name) for name, count in nulls.items())).write.parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    repeated = sum(not check_unique(written, column).isEmpty() for column in spec["unique"])
+    counts = seen.get
+    return counts["rows"], repeated + sum(counts[name] > 0 for name in nulls)

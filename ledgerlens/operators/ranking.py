@@ -46,3 +46,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return ranked.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
         "_row_id", "_part", "_local", "_offset"
     )
+
+
+def running_total(ranked: DataFrame, rank: str, value: str, name: str, block: int = 100_000) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all ranks up to the row's, for ranks 1..n as ``global_rank`` gives.
+
+    Rows are summed in blocks of ranks; what stands before a block comes from one row per block.
+    """
+    kind = ranked.schema[value].dataType
+    rows = ranked.withColumn("_block", F.floor((F.col(rank) - 1) / block))
+    sums = rows.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_block").orderBy(rank)
+    total = (F.col("_before") + F.sum(value).over(inside)).cast(kind)
+    return rows.join(F.broadcast(offsets), "_block").withColumn(name, total).drop("_block", "_before")

@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT
 from ledgerlens.operators import (
+    active_wallets as active,
     activity,
     adoption,
+    circulation,
     compliance,
     concentration,
     decode,
     merge,
+    ownership,
+    percentiles,
     provenance,
     quality,
     ranges,
     staging,
     supply,
+    unusual,
+    wallet_history,
     wallets,
 )
 from ledgerlens.plans import pipeline, reports
@@ -352,6 +358,48 @@ def trace_minted_funds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return provenance.trace_minted_funds(_models(spark, tables_dir).transfers)
 
 
+def owner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances and shares by owner, where wallets that pass their funds on count with the wallet they feed."""
+    m = _shared_models(spark, tables_dir)
+    return ownership.owner_concentration(m.transfers, m.opening_rows)
+
+
+def circular_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily volume that can be back with its sender within 24 hours."""
+    return circulation.circular_volume(merge.one_per_transfer(_models(spark, tables_dir).transfers))
+
+
+def active_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact daily, weekly and monthly active wallets, counted from a stored table of daily wallet sets."""
+    daily = active.daily_wallet_sets(_models(spark, tables_dir).transfers)
+    stored = publish(daily, "daily_wallet_sets", "table", f"{run_dir(spark, 'active')}/daily_wallet_sets")
+    return active.active_wallets(stored)
+
+
+def approx_balance_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of holder balances at the end of every ledger day."""
+    m = _shared_models(spark, tables_dir)
+    daily = wallets.wallet_daily_balances(m.transfers, m.opening_rows)
+    return percentiles.approx_balance_percentiles(daily, wallets.opening_by_wallet(m.opening_rows), m.transfers)
+
+
+def wallet_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wallet's bursts of activity with at most 30 minutes between transfers."""
+    return wallet_history.wallet_sessions(merge.one_per_transfer(_models(spark, tables_dir).transfers))
+
+
+def wallet_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each wallet's size tier over time."""
+    m = _models(spark, tables_dir)
+    return wallet_history.wallet_tier_history(wallets.wallet_daily_balances(m.transfers, m.opening_rows), m.opening_rows)
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which minting, burning or large transfers depart from their recent level."""
+    m = _shared_models(spark, tables_dir)
+    return unusual.unusual_days(m.supply_changes, compliance.daily_large_activity(m.large_transactions))
+
+
 def dashboard_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the five marts, then read every dashboard figure from them."""
     m, out = _shared_models(spark, tables_dir), run_dir(spark, "dashboard")

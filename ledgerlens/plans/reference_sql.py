@@ -922,6 +922,70 @@ health_kpis_row AS ({_body(HEALTH_KPIS, COMPLIANCE_CTES)})""",
     ),
 )
 
+ACTIVE_WALLETS = _q(
+    f"""{LEDGER_CTES},
+{_DATED_SIDES},
+ledger_days AS (SELECT DISTINCT transfer_date FROM transfers WHERE transfer_date IS NOT NULL)""",
+    """SELECT d.transfer_date,
+  CAST(count(DISTINCT s.wallet_address) FILTER (WHERE s.transfer_date = d.transfer_date) AS BIGINT) AS active_1d,
+  CAST(count(DISTINCT s.wallet_address) FILTER (WHERE s.transfer_date > d.transfer_date - 7) AS BIGINT) AS active_7d,
+  CAST(count(DISTINCT s.wallet_address) AS BIGINT) AS active_30d
+FROM ledger_days d LEFT JOIN dated s ON s.transfer_date BETWEEN d.transfer_date - 29 AND d.transfer_date GROUP BY d.transfer_date""",
+)
+
+WALLET_SESSIONS = _q(
+    f"""{LEDGER_CTES},
+{_SETTLED},
+sides AS (
+  SELECT from_address AS wallet_address, block_timestamp, coalesce(amount, 0) AS sent, CASE WHEN to_address = from_address THEN coalesce(amount, 0) ELSE 0 END AS received FROM settled
+  UNION ALL
+  SELECT to_address, block_timestamp, 0, coalesce(amount, 0) FROM settled WHERE to_address IS DISTINCT FROM from_address
+),
+marked AS (
+  SELECT *, CASE WHEN block_timestamp - lag(block_timestamp) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM sides WHERE wallet_address IS NOT NULL WINDOW w AS (PARTITION BY wallet_address ORDER BY block_timestamp)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY wallet_address ORDER BY block_timestamp) AS nth FROM marked)""",
+    """SELECT wallet_address, min(block_timestamp) AS session_start, max(block_timestamp) AS session_end,
+  CAST(count(*) AS BIGINT) AS transfer_count, CAST(sum(sent) AS DECIMAL(38,6)) AS sent_amount, CAST(sum(received) AS DECIMAL(38,6)) AS received_amount
+FROM numbered GROUP BY wallet_address, nth""",
+)
+
+WALLET_TIER_HISTORY = (
+    WALLET_DAILY_BALANCES.replace("\nSELECT d.wallet_address,", ",\nbalances AS (SELECT d.wallet_address,", 1)
+    + f"""),
+states AS (
+  SELECT wallet_address, transfer_date AS valid_from, {_wallet_tier("end_of_day_balance")} AS wallet_tier FROM balances
+  UNION ALL
+  SELECT w.wallet_address, NULL, {_wallet_tier("coalesce(o.opening, 0)")}
+  FROM (SELECT wallet_address FROM opening_sum UNION SELECT wallet_address FROM balances) w LEFT JOIN opening_sum o USING (wallet_address)
+),
+changes AS (
+  SELECT * FROM states QUALIFY wallet_tier IS DISTINCT FROM lag(wallet_tier) OVER (PARTITION BY wallet_address ORDER BY valid_from NULLS FIRST)
+)
+SELECT wallet_address, wallet_tier, valid_from, lead(valid_from) OVER (PARTITION BY wallet_address ORDER BY valid_from NULLS FIRST) AS valid_to
+FROM changes"""
+)
+
+UNUSUAL_DAYS = _q(
+    f"""{COMPLIANCE_CTES},
+large AS (SELECT transfer_date, count(*) AS tx_count, sum(amount) AS total_volume FROM large_transactions GROUP BY 1),
+series AS (
+  SELECT 'minted' AS series, transfer_date, CAST(daily_minted_amount AS DOUBLE) AS value FROM supply_changes
+  UNION ALL SELECT 'burned', transfer_date, CAST(daily_burned_amount AS DOUBLE) FROM supply_changes
+  UNION ALL SELECT 'large_count', transfer_date, CAST(tx_count AS DOUBLE) FROM large
+  UNION ALL SELECT 'large_volume', transfer_date, CAST(total_volume AS DOUBLE) FROM large
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY transfer_date) AS nth FROM series),
+pairs AS (
+  SELECT a.series, a.nth, b.value FROM numbered a JOIN numbered b ON a.series = b.series AND b.nth BETWEEN a.nth - 28 AND a.nth - 1 WHERE a.nth > 7
+),
+levels AS (SELECT series, nth, median(value) AS typical FROM pairs GROUP BY ALL),
+spreads AS (SELECT series, nth, any_value(typical) AS typical, median(abs(value - typical)) AS spread FROM pairs JOIN levels USING (series, nth) GROUP BY ALL)""",
+    """SELECT series, transfer_date, value, typical, spread, coalesce(abs(value - typical) > 5 * spread, false) AS is_unusual
+FROM numbered LEFT JOIN spreads USING (series, nth)""",
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_transfer_logs": DECODE_TRANSFER_LOGS,
     "filter_transfer_logs": FILTER_TRANSFER_LOGS,
@@ -985,6 +1049,10 @@ REFERENCE_SQL: dict[str, str] = {
     "tier_flows": TIER_FLOWS,
     "supply_age": SUPPLY_AGE,
     "dashboard_data": DASHBOARD_DATA,
+    "active_wallets": ACTIVE_WALLETS,
+    "wallet_sessions": WALLET_SESSIONS,
+    "wallet_tier_history": WALLET_TIER_HISTORY,
+    "unusual_days": UNUSUAL_DAYS,
     "stream_stage_transfers": STAGE_TRANSFERS,
     "stream_restart_from_checkpoint": STAGE_TRANSFERS,
     "stream_large_transactions": LARGE_TRANSACTIONS,

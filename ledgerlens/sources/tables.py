@@ -85,6 +85,18 @@ def publish(df: DataFrame, name: str, kind: str = "view", location: str | None =
     return df.sparkSession.table(name)
 
 
+def switch_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let table ``name`` read the complete files at ``location``, in one change of the catalog.
+
+    Queries that began before go on with the earlier files, which stay where they are.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", {"name": name, "location": location})
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=location, source="parquet")
+
+
 def read_mart(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Scan a published model, whole or projected to ``columns``."""
     try:

@@ -11,6 +11,9 @@ restart:
   received on each day and what the batch adds to the daily summary. Distinct
   counts stay exact and late rows of any age are counted; transfers are never
   read again. Replays overwrite the batch's own folders.
+* ``start_unique_transfers`` does the same with one row per transfer id: the ids seen so far are
+  kept in the state store on disk and survive a restart. They never expire, because a log can
+  be delivered again however late.
 * ``start_supply_changes`` keeps one state row per day in the state store
   (bounded by the calendar) and rewrites the small daily table each batch;
   the running supply is a window over those day rows when read.
@@ -75,6 +78,30 @@ def start_stage_transfers(
     return _trigger(writer, once).start()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_unique_transfers(
+    raw: DataFrame, sink_path: str, checkpoint: str, config: TokenConfig = DEFAULT, once: bool = True
+) -> StreamingQuery:
+    """Append each transfer once, whichever of its copies comes first; rows without an id are left out.
+
+    A batch is compared with the ids in the state store, so it costs what it brings and not
+    what the ledger holds.
+    """
+    spark = raw.sparkSession
+    unique = staged_stream(raw, config).where(F.col("transfer_id").isNotNull()).dropDuplicates(["transfer_id"])
+    writer = unique.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint).outputMode("append")
+    before = spark.conf.get(STATE_STORE)
+    # A query keeps the settings it started with.
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return _trigger(writer, once).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def read_staged_sink(spark: SparkSession, sink_path: str) -> DataFrame:
     """The appended ledger in its twelve columns (only committed files are read)."""
     return spark.read.schema(TRANSFERS).parquet(sink_path).select(*TRANSFER_COLUMNS)
