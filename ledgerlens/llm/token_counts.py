@@ -63,6 +63,10 @@ class Vocabulary:
         self.ids = {token: i for i, token in self.tokens.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"])
         self.ranks = {(names[a], names[b]): rank for rank, (a, b) in enumerate(pairs)}
+        #: How a token is made: the rank of its merge and the two tokens merged; single bytes have none.
+        self.made = {i: (-1, i, i) for i in names.values()}
+        for (a, b), rank in reversed(self.ranks.items()):
+            self.made[self.ids[self.tokens[a] + self.tokens[b]]] = rank, a, b
         self.tree: list[dict[int, int]] = [{}]
         self.ends = [-1]
         for token, i in self.ids.items():
@@ -83,6 +87,26 @@ class Vocabulary:
             ids[i : i + 2] = [self.ids[self.tokens[ids[i]] + self.tokens[ids[i + 1]]]]
         return ids
 
+    def stay_apart(self, before: int, token: int) -> bool:
+        """Whether two tokens in a row are encoded as these two.
+
+        Goes back through the merges that made them. Each pair of pieces that stood at the border
+        would have merged across it if that merge came before those that took the pieces in;
+        of merges of one rank the leftmost comes first.
+        """
+        until_left = until_right = len(self.ranks)
+        while True:
+            across = self.ranks.get((before, token))
+            if across is not None and across < until_left and across <= until_right:
+                return False
+            left, right = self.made[before], self.made[token]
+            if left[0] > right[0]:
+                until_left, _, before = left
+            elif right[0] >= 0:
+                until_right, token, _ = right
+            else:
+                return True
+
 
 class Transducer(dict):
     """Maps a word to its number of tokens; missing words are read by the automaton."""
@@ -102,8 +126,7 @@ class Transducer(dict):
     def may_follow(self, before: int, token: int) -> bool:
         known = self.follows.get((before, token))
         if known is None:
-            tokens = self.vocabulary.tokens
-            known = before < 0 or self.vocabulary.encode(tokens[before] + tokens[token]) == [before, token]
+            known = before < 0 or self.vocabulary.stay_apart(before, token)
             self.follows[before, token] = known
         return known
 

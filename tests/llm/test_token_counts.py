@@ -47,3 +47,19 @@ def test_restarts_and_chunks_do_not_change_counts(vocabulary, monkeypatch):
     cut = list(token_counts.chunks(text, 100))
     assert len(cut) > 10 and "".join(cut) == text
     assert sum(map(small.count, cut)) == small.count(text)
+
+
+def test_tokens_stay_apart_exactly_if_they_are_encoded_so():
+    vocabulary = token_counts.Vocabulary(token_counts.vocabulary_file())
+    rng = random.Random(11)
+    tokens = [i for i, token in vocabulary.tokens.items() if len(token) <= 12]
+    repeated = [i for i in tokens if len(set(vocabulary.tokens[i])) <= 2]
+    starts = {}
+    for i in tokens:
+        starts.setdefault(vocabulary.tokens[i][:1], []).append(i)
+    pairs = [(rng.choice(tokens), rng.choice(tokens)) for _ in range(4000)]
+    pairs += [(rng.choice(repeated), rng.choice(repeated)) for _ in range(4000)]
+    pairs += [(a, rng.choice(starts[vocabulary.tokens[a][-1:]])) for a in rng.choices(tokens, k=4000) if vocabulary.tokens[a][-1:] in starts]
+    apart = [vocabulary.stay_apart(a, b) for a, b in pairs]
+    assert apart == [vocabulary.encode(vocabulary.tokens[a] + vocabulary.tokens[b]) == [a, b] for a, b in pairs]
+    assert 1000 < sum(apart) < len(pairs) - 1000
