@@ -136,7 +136,9 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, passes:
     """Per vector: vec_id, n_links, component_id (smallest id reachable by links), kept."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"))
     usable = rows.where(_usable(F.col("embedding")))
-    distinct = staged(usable.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")), "vectors-distinct")
+    distinct = usable.groupBy("embedding").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+    # Different vectors may have one id, so each gets a number of its own.
+    distinct = staged(distinct.withColumn("rep", F.monotonically_increasing_id()), "vectors-distinct")
 
     keys = _keyed(distinct, passes).select("rep", "size", "shared", F.posexplode("keys").alias("pass", "key"))
     keys = keys.withColumns({"shared": F.get("shared", F.col("pass")), "tie": F.xxhash64("pass", "rep")})
@@ -152,8 +154,10 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, passes:
     components = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     classes = distinct.join(links, "rep", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")
+    classes = classes.withColumn("component", F.coalesce("component", "rep"))
+    smallest = classes.groupBy("component").agg(F.min("smallest").alias("component_id"))
     classes = staged(
-        classes.select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component_id")),
+        classes.join(smallest, "component").select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"),
         "vectors-classes",
     )
     out = rows.join(classes, "embedding", "left")

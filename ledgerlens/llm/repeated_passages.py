@@ -20,7 +20,7 @@ batch to its meeting place.
 
 Defined results for odd input: NULL counts as empty; texts shorter than ``LENGTH`` bytes
 keep all of them; rows that repeat an id and its text are one document and get equal
-results; a NULL id counts as the smallest.
+results; different texts of one id lose the places that repeat in either of them; a NULL id counts as the smallest.
 """
 
 from __future__ import annotations
@@ -108,6 +108,8 @@ def _single_strings(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, open_runs in zip(batch["doc_id"], map(str.encode, batch["text"]), batch["open"]):
+                if len(text) < LENGTH:
+                    continue
                 _, full = string_hashes(text)
                 starts = np.concatenate([np.arange(r["start"], min(r["start"] + r["number"], len(full))) for r in open_runs])
                 anchors = np.repeat([r["anchor"] for r in open_runs], [max(min(r["number"], len(full) - r["start"]), 0) for r in open_runs])

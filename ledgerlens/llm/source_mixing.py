@@ -117,6 +117,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     comes nearer the quota than leaving it out.
     """
     copies = F.when(F.col("size") > 0, F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size")))).otherwise(0)
-    mix = source_mix(docs).select(F.col("doc_id").alias("of"), copies.alias("_copies")).where("_copies > 0")
-    rows = docs.join(mix.dropDuplicates(["of"]), docs["doc_id"].eqNullSafe(F.col("of")))
-    return rows.withColumn("_pass", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
+    mix = source_mix(docs.select("doc_id", "source", "text")).select(F.col("doc_id").alias("of"), copies.alias("copies")).where("copies > 0").dropDuplicates(["of"])
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("document"))
+    taken = rows.join(mix, rows["document"]["doc_id"].eqNullSafe(mix["of"]))
+    return taken.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")

@@ -46,3 +46,10 @@ def test_a_tight_cluster_has_all_its_links(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_id_for_different_vectors_and_clashing_columns(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (3, [0.01, 1.0], 0), (4, [-1.0, 0.0], 0), (None, [-1.0, 0.01], 0)]
+    frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as rep", "2 as links", "3 as component_id")
+    found = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in near_vectors(frame).collect())
+    assert found == [(0, 1, 4), (1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 1, 1), (4, 1, 4)]

@@ -50,3 +50,11 @@ def test_repeated_rows_and_empty_table(spark):
     out = without_repeated_passages(documents(spark, [(1, text), (1, text), (None, text[:300])])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in out) == [(0, 0), (1, 300), (1, 300)]
     assert without_repeated_passages(documents(spark, [(1, text)]).limit(0)).count() == 0
+
+
+def test_one_id_for_different_texts(spark):
+    rng = random.Random(2)
+    text, other = ("".join(rng.choices("abcdef ", k=600)) for _ in range(2))
+    docs = documents(spark, [(1, text), (2, text[:250] + other[:50]), (2, "short"), (3, other)]).selectExpr("*", "1 as of", "2 as start", "3 as repeat")
+    found = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in without_repeated_passages(docs).collect())
+    assert found == [(1, 600, 0), (2, 5, 5), (2, 300, 250), (3, 600, 0)]

@@ -77,3 +77,12 @@ def test_empty_table(spark):
     assert source_mix(docs.limit(0)).count() == 0
     assert mixed_documents(docs.limit(0)).count() == 0
     assert source_mix(documents(spark, [(1, None), (2, "")])).count() == 2
+
+
+def test_documents_may_have_columns_of_any_name(spark):
+    docs = documents(spark, [(i, "one two three " * (i + 1), "ab"[i % 2]) for i in range(20)])
+    plain = sorted(r.doc_id for r in mixed_documents(docs).collect())
+    clashing = docs.selectExpr("*", "1 as of", "2 as copies", "3 as document", "4 as _pass", "5 as col", "6 as size")
+    mixed = mixed_documents(clashing)
+    assert mixed.columns == clashing.columns
+    assert sorted(r.doc_id for r in mixed.where("of = 1 and copies = 2 and _pass = 4").collect()) == plain
