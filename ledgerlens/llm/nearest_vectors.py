@@ -24,8 +24,6 @@ neighbours like any other; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
