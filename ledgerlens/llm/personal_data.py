@@ -70,6 +70,11 @@ NAMED_BY = {
 POINTS_ELSEWHERE = "version|order|invoice|serial|isbn|release"
 CONTEXT = 40
 
+#: Texts are cut into pieces of this many code points, so that a place deep inside is found without walking there.
+PIECE = 1024
+#: Matches placed at once: adding to an array copies it, so arrays are kept short and joined at the end.
+RUN = 256
+
 _SPAN = "array<struct<start:int,end:int,match:string>>"
 
 
@@ -77,6 +82,7 @@ def _located(text: Column, pattern: str) -> Column:
     """Every match with its code-point positions, from the lengths of the matches and the gaps between."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
+    runs = F.transform(F.array(parts), lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(RUN)), lambda first: F.slice(all_, first, RUN)))[0]
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -84,8 +90,12 @@ def _located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    spans = F.aggregate(parts, nothing, add, lambda state: state["spans"])
+    def add_run(state: Column, run: Column) -> Column:
+        nothing = F.struct(state["at"].alias("at"), F.array().cast(_SPAN).alias("spans"))
+        return F.aggregate(run, nothing, add, lambda placed: F.struct(placed["at"].alias("at"), F.concat(state["runs"], F.array(placed["spans"])).alias("runs")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("runs"))
+    spans = F.flatten(F.aggregate(runs, nothing, add_run, lambda state: state["runs"]))
     return F.filter(spans, lambda span: span["match"].isNotNull())
 
 
@@ -118,9 +128,15 @@ def _confirmed(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _score(kind: str, text: Column, span: Column) -> Column:
+def _part(pieces: Column, start: Column, length: Column) -> Column:
+    """``length`` code points, at most a piece, from ``start`` of a text cut into pieces."""
+    piece = F.floor(start / PIECE).cast("int")
+    return F.substr(F.concat_ws("", F.get(pieces, piece), F.get(pieces, piece + 1)), start % PIECE + 1, length)
+
+
+def _score(kind: str, pieces: Column, span: Column) -> Column:
     before = F.greatest(span["start"] - CONTEXT, F.lit(0))
-    near = F.lower(F.concat_ws(" ", F.substr(text, before + 1, span["start"] - before), F.substr(text, span["end"] + 1, F.lit(CONTEXT))))
+    near = F.lower(F.concat_ws(" ", _part(pieces, before, span["start"] - before), _part(pieces, span["end"], F.lit(CONTEXT))))
     named = F.when(near.rlike(rf"\b(?:{NAMED_BY[kind]})\b"), 0.1).otherwise(0.0)
     elsewhere = F.when(near.rlike(rf"\b(?:{POINTS_ELSEWHERE})\b"), 0.4).otherwise(0.0)
     return F.round(F.lit(SCORE[kind]) + named - elsewhere, 2)
@@ -133,7 +149,7 @@ def _spans_of(kind: str, rank: int, text: Column) -> Column:
     def scored(span: Column) -> Column:
         return F.struct(
             span["start"].alias("start"), F.lit(rank).alias("rank"), span["end"].alias("end"),
-            F.lit(kind).alias("kind"), span["match"].alias("match"), _score(kind, text, span).alias("score"),
+            F.lit(kind).alias("kind"), span["match"].alias("match"), _score(kind, F.col("pieces"), span).alias("score"),
         )
 
     return F.transform(F.filter(proposed, lambda span: _confirmed(kind, span["match"])), scored)
@@ -142,7 +158,9 @@ def _spans_of(kind: str, rank: int, text: Column) -> Column:
 def personal_spans(docs: DataFrame) -> DataFrame:
     """doc_id and ``found``: its spans as (start, rank, end, kind, match, score), in order of start."""
     spans = [_spans_of(kind, rank, F.col("text")) for rank, kind in enumerate(PATTERNS)]
-    return docs.select("doc_id", whole().alias("text")).select("doc_id", F.array_sort(F.concat(*spans)).alias("found"))
+    texts = docs.select("doc_id", whole().alias("text"))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return texts.withColumn("pieces", cut).select("doc_id", F.array_sort(F.concat(*spans)).alias("found"))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

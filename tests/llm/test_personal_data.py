@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,5 +93,27 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found[8 * 6 + 4].found[0].score < found[8 * 6].found[0].score
 
 
+def test_context_deep_inside_a_long_text(spark):
+    filler = "\U0001f600 word " * 700
+    texts = [f"{filler}{'y' * shift} {word} 10.2.3.4 {filler}" for shift in range(0, 1024, 93) for word in ("server", "version")]
+    found = by_id(personal_spans(documents(spark, list(enumerate(texts)))))
+    for i, text in enumerate(texts):
+        [span] = found[i].found
+        assert text[span.start : span.end] == "10.2.3.4"
+        assert span.score == (0.2 if i % 2 else 0.7), text
+
+
+def test_time_grows_with_the_length_of_a_text(spark):
+    def seconds(count):
+        docs = documents(spark, [(1, "".join(f"write to name{i}@mail.example.org now. " for i in range(count)))])
+        began = time.perf_counter()
+        assert personal_data_report(docs).first().n_email == count
+        return time.perf_counter() - began
+
+    seconds(1_000)
+    short, long = seconds(16_000), seconds(64_000)
+    assert long < 8 * short + 2
+
+
 def test_empty_table(spark):
     assert personal_data_report(documents(spark, [(1, "a")]).limit(0)).count() == 0
