@@ -10,8 +10,8 @@ that fills a third of the table arrives as one row per task. Everything after
 that works on rows of a few numbers and digests.
 
 Defined results for odd input: NULL text counts as empty, and all empty texts are
-copies of each other; a NULL id is the smallest id; rows that repeat an id stay
-or go together; an empty table gives an empty result; other columns are ignored.
+copies of each other; a NULL id is the smallest id; of rows that repeat an id
+and its text one stays, different texts of one id stay or go together; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.selection import chosen_documents
 from ledgerlens.llm.staging import staged
 from ledgerlens.llm.text import SPACE, whole
 
@@ -47,5 +48,4 @@ def exact_groups(docs: DataFrame, content_hash: Callable[[Column], Column] = F.m
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The documents with one of each group of copies, all columns as they were."""
-    keep = exact_groups(docs).where("kept").select(F.col("doc_id").alias("keep_id")).distinct()
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["keep_id"]), "left_semi")
+    return chosen_documents(docs, exact_groups(docs), F.col("kept"))

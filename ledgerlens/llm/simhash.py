@@ -16,8 +16,8 @@ holds at most 65,536 distinct fingerprints whatever the input, so no group of co
 can flood a task, and no pair is missed.
 
 Defined results for odd input: NULL, empty and blank texts have fingerprint 0 and are
-linked like any others; a text of fewer words than a shingle is one shingle; rows that
-repeat an id share its group; a NULL id forms no group of its own but joins that of its
+linked like any others; a text of fewer words than a shingle is one shingle; of rows
+that repeat an id and its text one stays; a NULL id forms no group of its own but joins that of its
 fingerprint.
 """
 
@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.selection import chosen_documents
 from ledgerlens.llm.staging import staged
 
 SHINGLE_WORDS = 3
@@ -110,5 +111,4 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most_bits: int = MOS
 
 def without_near_copies(docs: DataFrame, size: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents with one of each group, that of the smallest id; all columns as they were."""
-    keep = near_groups(docs, size, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("keep_id")).distinct()
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["keep_id"]), "left_semi")
+    return chosen_documents(docs, near_groups(docs, size, most_bits), F.col("doc_id").eqNullSafe(F.col("component_id")))

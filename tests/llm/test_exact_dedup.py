@@ -46,3 +46,9 @@ def test_one_document_of_each_group_stays(spark):
     kept = {r.doc_id for r in without_copies(documents(spark, ROWS)).collect()}
     assert kept == {keep for keep, _, _ in brute(ROWS).values()}
     assert without_copies(documents(spark, [(None, "a"), (1, "b")])).count() == 2
+
+
+def test_identical_rows_stay_once(spark):
+    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (3, "c"), (None, "d"), (None, "d"), (4, None), (4, None)]
+    kept = [(r.doc_id, r.text) for r in without_copies(documents(spark, rows)).collect()]
+    assert sorted(kept, key=str) == [(1, "a b"), (3, "c"), (4, None), (None, "d")]
