@@ -51,3 +51,10 @@ def test_matches_brute_force(spark):
 
 def test_no_mints(spark):
     assert trace(spark, [("A", "B", 1, 1)]) == {}
+
+
+def test_a_chain_of_many_wallets(spark):
+    length = 60
+    chain = [(ZERO, "w0", 0, 1), *((f"w{i}", f"w{i + 1}", i + 1, 1) for i in range(length - 1))]
+    back = [(f"w{i}", f"w{i // 2}", i + 2, 1) for i in range(0, length, 7)]
+    assert trace(spark, chain + back) == {f"w{i}": (i + 1, i) for i in range(length)}
