@@ -92,7 +92,8 @@ def near_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFr
         & (F.array_max(apart) <= most_bits)
         & (F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= most_bits)
     )
-    return a.join(b, near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
+    # Each value has 28 rows here, which Spark's estimate leaves out: without the hint it would broadcast them all.
+    return a.join(b.hint("merge"), near).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
 def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:

@@ -61,3 +61,9 @@ def test_empty_table_and_clashing_columns(spark):
     assert near_groups(docs.limit(0)).count() == 0
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns and kept.count() == 1
+
+
+def test_fingerprints_meet_without_being_broadcast(spark):
+    # Few distinct values look small to Spark, but each has a row for every way to meet.
+    plan = near_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
