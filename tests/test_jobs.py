@@ -83,6 +83,15 @@ def test_stream_in_many_batches_matches_batch(spark, scratch_dir):
     assert _bag(ledger.read_summary_sink(spark, f"{scratch_dir}/summary")) == _bag(models.daily_transfer_summary)
 
 
+def test_streamed_supply_is_not_added_up_in_one_task(spark, scratch_dir):
+    read_raw_logs(spark, f"{data_dir('sf0.001')}/raw_logs.parquet").write.parquet(f"{scratch_dir}/source")
+    query = ledger.start_supply_changes(ledger.raw_log_stream(spark, f"{scratch_dir}/source"), f"{scratch_dir}/daily", f"{scratch_dir}/ck")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_quarantine_and_clean_rows_partition_the_kept_rows(spark, scratch_dir):
     raw = f"{data_dir('odd')}/raw_logs.parquet"
     quarantined = pipeline.quarantine_transfer_logs(spark, raw, f"{scratch_dir}/clean", f"{scratch_dir}/quarantine")
