@@ -52,6 +52,14 @@ def test_merge_keeps_stored_rows_without_a_date(spark, scratch_dir):
     merge.merge_transfers(f"{scratch_dir}/ledger", batch("c"))
     assert {r.transfer_id for r in merge.read_ledger(spark, f"{scratch_dir}/ledger").collect()} == {"a", "b", "c"}
 
+    # A merge only writes: it has no stage before the one that stores the rows.
+    spark.sparkContext.setJobGroup("merge", "one merge")
+    merge.merge_transfers(f"{scratch_dir}/ledger", batch("c", "d", "d"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("merge")] == [1]
+    assert merge.read_ledger(spark, f"{scratch_dir}/ledger").count() == 4
+
 
 def test_numbers_out_of_range_decode_to_null(spark):
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/raw_logs.parquet").limit(1)
