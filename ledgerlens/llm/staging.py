@@ -7,23 +7,6 @@ split skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from ledgerlens.session import staged
 
-from ledgerlens.session import run_dir
-
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def staged(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to a fresh shared folder and read it back.
-
-    The written table replaces the plan, so Spark may drop the plan's shuffle files at once.
-    """
-    spark = frame.sparkSession
-    path, before = run_dir(spark, name), spark.conf.get(CLEAN_UP, "false")
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        frame.write.parquet(path)
-    finally:
-        spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["staged"]
