@@ -101,11 +101,12 @@ def near_groups(docs: DataFrame, size: int = SHINGLE_WORDS, most_bits: int = MOS
     marked = staged(fingerprints(docs, size), "simhash-documents")
     distinct = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     linked = staged(connected_components(near_fingerprints(distinct, most_bits)), "simhash-linked")
-    joined = distinct.join(linked, distinct["fingerprint"] == linked["node"]).select("fingerprint", "component", "first_id")
+    # These tables have up to a row for each document: sort-merge joins keep them off the driver at any size.
+    joined = distinct.join(linked.hint("merge"), distinct["fingerprint"] == linked["node"]).select("fingerprint", "component", "first_id")
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("group_id"))
     moved = joined.join(smallest, "component").select("fingerprint", "group_id")
-    groups = staged(distinct.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")), "simhash-groups")
-    return marked.join(groups, "fingerprint").select(
+    groups = staged(distinct.join(moved.hint("merge"), "fingerprint", "left").select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")), "simhash-groups")
+    return marked.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -67,3 +67,8 @@ def test_fingerprints_meet_without_being_broadcast(spark):
     # Few distinct values look small to Spark, but each has a row for every way to meet.
     plan = near_fingerprints(spark.range(100).withColumnRenamed("id", "fingerprint"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_groups_reach_documents_without_being_broadcast(spark):
+    plan = near_groups(documents(spark, rows()))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
