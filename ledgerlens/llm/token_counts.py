@@ -8,11 +8,16 @@ encodes the two together as these two. A state holds what later bytes can depend
 each position where a token may still be open, its place in the tree of tokens, the token
 before it and the count since.
 
-States are compiled when a text first reaches them and kept for the life of a worker, up
-to ``MOST_STATES``; then compilation starts afresh. Between a word and white space the
-transducer is always back in its start state. Texts are cut there into chunks, so each
-chunk's map from entry to exit state is a constant, and composing the maps in order leaves
-a running sum. That bounds the memory for very long texts.
+The words of many texts are read side by side: one step takes the next byte of them all and
+moves every place where a token may be open. Words met before keep their counts in a table.
+Words longer than ``LONG`` bytes are rare but would need as many steps, so they are read one
+by one through states that hold all open places at once. These are compiled when a word first
+reaches them and kept for the life of a worker, up to ``MOST_STATES``; then compilation starts
+afresh.
+
+Between a word and white space the transducer is always back in its start state. Texts are
+cut there into chunks, so each chunk's map from entry to exit state is a constant, and
+composing the maps in order leaves a running sum. That bounds the memory for very long texts.
 
 Defined results for odd input: NULL and empty texts have 0 bytes and tokens; rows that
 repeat an id each get their row.
@@ -25,6 +30,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -35,10 +41,14 @@ from ledgerlens.llm.text import whole
 LIMIT = 1024
 MOST_STATES = 150_000
 MOST_WORDS = 300_000
+MOST_PAIRS = 1 << 20
 CHUNK = 1 << 20
+#: Bytes of a word that is read alone.
+LONG = 64
 
-#: How the byte-level tokenizer splits text into words.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+#: A character that no text holds; it stands after each text of a chunk.
+END = "\ud800"
+SPACE, LETTER, NUMBER, OTHER, ENDING = range(5)
 
 
 def printable_bytes() -> dict[str, int]:
@@ -108,13 +118,76 @@ class Vocabulary:
                 return True
 
 
+@lru_cache(maxsize=1)
+def kinds() -> np.ndarray:
+    """For each code point whether it is white space, a letter, a number or something else."""
+    every = "".join(map(chr, range(0x110000)))
+    found = np.full(len(every), OTHER, dtype=np.uint8)
+    for kind, name in ((SPACE, "White_Space"), (LETTER, "L"), (NUMBER, "N")):
+        for run in regex.finditer(rf"\p{{{name}}}+", every):
+            found[run.start() : run.end()] = kind
+    found[ord(END)] = ENDING
+    return found
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Where the byte-level tokenizer starts a new word, for texts that each end with ``END``.
+
+    Words are runs of letters, of numbers, of white space or of other characters. The last white
+    space before a word stands alone, or belongs to the word if it is a plain space. The endings
+    's, 't, 'm, 'd, 're, 've and 'll are words of their own.
+    """
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    kind = kinds()[points]
+    starts = np.ones(len(points), dtype=bool)
+    starts[1:] = (kind[1:] != kind[:-1]) | (kind[1:] == ENDING)
+    led = np.flatnonzero((kind[:-1] == SPACE) & (kind[1:] != SPACE) & (kind[1:] != ENDING))
+    starts[led] = True
+    starts[led[points[led] == ord(" ")] + 1] = False
+
+    quotes = np.flatnonzero((points == ord("'")) & starts)
+    quotes = quotes[kind[quotes + 1] == LETTER]
+    first, second = points[quotes + 1], points[quotes + 2]
+    one = np.isin(first, [ord(c) for c in "stmd"])
+    two = np.logical_or.reduce([(first == ord(a)) & (second == ord(b)) for a, b in ("re", "ve", "ll")])
+    starts[quotes[one | two] + 1] = False
+    starts[quotes[one] + 2] = True
+    starts[quotes[two] + 3] = True
+    return np.flatnonzero(starts)
+
+
+class Tree:
+    """The tree of tokens as arrays: which bytes lead on from a node, as bits, and where to."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        edges = sorted((node << 8 | value, child) for node, children in enumerate(vocabulary.tree) for value, child in children.items())
+        keys, self.children = np.array(edges).T
+        self.bits = np.zeros(len(vocabulary.tree) * 4, dtype=np.uint64)
+        np.bitwise_or.at(self.bits, keys >> 6, np.uint64(1) << (keys & 63).astype(np.uint64))
+        held = np.bitwise_count(self.bits).astype(np.int64)
+        self.before = np.cumsum(held) - held
+        self.ends = np.array(vocabulary.ends)
+
+    def step(self, nodes: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the nodes lead on by their byte, and the nodes reached."""
+        keys = nodes << 8 | values
+        bits, bit = self.bits[keys >> 6], np.uint64(1) << (keys & 63).astype(np.uint64)
+        on = np.flatnonzero(bits & bit)
+        return on, self.children[self.before[keys[on] >> 6] + np.bitwise_count(bits[on] & (bit[on] - np.uint64(1)))]
+
+
 class Transducer(dict):
-    """Maps a word to its number of tokens; missing words are read by the automaton."""
+    """Counts the tokens of texts. As a mapping: the number of tokens of each long word."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.vocabulary = vocabulary
-        self.split = regex.compile(SPLIT)
+        self.tree = Tree(vocabulary)
+        #: Counts of words of at most 15 bytes, each at the one place that its bytes lead to.
+        self.known = np.zeros((MOST_WORDS, 3), dtype=np.uint64)
+        self.latest = np.zeros(MOST_WORDS, dtype=np.int64)
+        #: Pairs of tokens, doubled, plus 1 if the second may follow the first.
+        self.pairs = np.full(MOST_PAIRS, -1)
         self.restart()
 
     def restart(self) -> None:
@@ -126,6 +199,8 @@ class Transducer(dict):
     def may_follow(self, before: int, token: int) -> bool:
         known = self.follows.get((before, token))
         if known is None:
+            if len(self.follows) > MOST_STATES:
+                self.follows.clear()
             known = before < 0 or self.vocabulary.stay_apart(before, token)
             self.follows[before, token] = known
         return known
@@ -148,11 +223,11 @@ class Transducer(dict):
         self.moves[state << 8 | value] = number, change
         return number, change
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: bytes) -> int:
         if len(self.open) > MOST_STATES:
             self.restart()
         state, count, moves = 0, 0, self.moves
-        for value in word.encode():
+        for value in word:
             state, change = moves.get(state << 8 | value) or self.move(state, value)
             count += change
         if len(self) > MOST_WORDS:
@@ -160,11 +235,104 @@ class Transducer(dict):
         self[word] = count
         return count
 
+    def all_may_follow(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        pairs = before + 1 << 32 | tokens
+        places = (pairs * 0x1E3779B97F4A7C15 >> 32) % MOST_PAIRS
+        found = self.pairs[places]
+        missing = np.flatnonzero(found >> 1 != pairs)
+        if len(missing):
+            asked, each = np.unique(pairs[missing], return_inverse=True)
+            follow = [self.may_follow((pair >> 32) - 1, pair & 0xFFFFFFFF) for pair in asked.tolist()]
+            found[missing] = (asked << 1 | np.array(follow))[each]
+            self.pairs[places[missing]] = found[missing]
+        return (found & 1).astype(bool)
+
+    def read(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number of tokens of each word, read side by side."""
+        counts = np.zeros(len(starts), dtype=np.int64)
+        words = np.arange(len(starts))
+        # One entry per place where a token may be open: its word, node, the token before and the count up to there.
+        node, before, since = np.zeros_like(words), np.full_like(words, -1), np.zeros_like(words)
+        for nth in range(sizes.max(initial=0)):
+            going = np.flatnonzero(sizes[words] > nth)
+            on, node = self.tree.step(node[going], text[starts[words[going]] + nth])
+            going = going[on]
+            words, before, since = words[going], before[going], since[going]
+            tokens = self.tree.ends[node]
+            ended = np.flatnonzero(tokens >= 0)
+            ended = ended[self.all_may_follow(before[ended], tokens[ended])]
+            counts[words[ended]] = since[ended] + 1
+            node = np.concatenate([node, np.zeros_like(ended)])
+            before = np.concatenate([before, tokens[ended]])
+            since = np.concatenate([since, since[ended] + 1])
+            words = np.concatenate([words, words[ended]])
+        return counts
+
+    def words(self, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number of tokens of each word; ``text`` goes on for 16 bytes after the last."""
+        counts = np.zeros(len(starts), dtype=np.int64)
+        long = sizes > LONG
+        counts[long] = [self[text[at : at + size].tobytes()] for at, size in zip(starts[long], sizes[long])]
+        middle = (sizes > 15) & ~long
+        counts[middle] = self.read(text, starts[middle], sizes[middle])
+
+        short = np.flatnonzero(sizes <= 15)
+        starts, sizes = starts[short], sizes[short]
+        eight = np.lib.stride_tricks.sliding_window_view(text, 8)
+        low, high = (np.ascontiguousarray(eight[starts + skip]).view("<u8")[:, 0] for skip in (0, 8))
+        # Only the word's own bytes, and its size in the last one.
+        cut = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+        low = low & cut[np.minimum(sizes, 8)]
+        high = high & cut[np.maximum(sizes - 8, 0)] | sizes.astype(np.uint64) << np.uint64(56)
+        mixed = (low ^ high * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+        places = ((mixed >> np.uint64(32)) % np.uint64(len(self.known))).astype(np.int64)
+        missing = np.arange(len(short))
+        while True:
+            known = self.known[places[missing]]
+            same = (known[:, 0] == low[missing]) & (known[:, 1] == high[missing])
+            counts[short[missing[same]]] = known[same, 2]
+            missing = missing[~same]
+            if not len(missing):
+                return counts
+            # Of words that share a place, one is read at a time.
+            self.latest[places[missing]] = missing
+            new = missing[self.latest[places[missing]] == missing]
+            self.known[places[new]] = np.column_stack([low[new], high[new], self.read(text, starts[new], sizes[new]).astype(np.uint64)])
+
+    def count_all(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each text; special strings count as one token each."""
+        special, counts = self.vocabulary.special, np.zeros(len(texts), dtype=np.int64)
+        held, owners, size = [], [], 0
+
+        def flush() -> None:
+            text = END.join([*held, ""])
+            data = np.frombuffer(text.encode("utf-8", "surrogatepass") + bytes(16), dtype=np.uint8)
+            starts = word_starts(text)
+            starts = np.flatnonzero(data[:-16] & 0xC0 != 0x80)[starts]
+            ends = data[starts] == 0xED
+            ends[ends] = data[starts[ends] + 1] >= 0xA0
+            sizes = np.diff(starts, append=len(data) - 16)
+            tokens = np.zeros(len(starts), dtype=np.int64)
+            tokens[~ends] = self.words(data, starts[~ends], sizes[~ends])
+            np.add.at(counts, owners, np.diff(np.cumsum(tokens)[ends], prepend=0))
+
+        for nth, text in enumerate(texts):
+            parts = special.split(text) if special else [text]
+            counts[nth] += len(parts) - 1
+            for part in parts:
+                for chunk in chunks(part):
+                    held.append(chunk)
+                    owners.append(nth)
+                    size += len(chunk)
+                    if size >= CHUNK:
+                        flush()
+                        held, owners, size = [], [], 0
+        flush()
+        return counts
+
     def count(self, text: str) -> int:
-        """The number of tokens of a whole text; special strings count as one token each."""
-        special = self.vocabulary.special
-        parts = special.split(text) if special else [text]
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.split.findall(chunk))) for part in parts for chunk in chunks(part))
+        """The number of tokens of one text."""
+        return int(self.count_all([text])[0])
 
 
 def chunks(text: str, size: int = CHUNK) -> Iterator[str]:
@@ -194,7 +362,7 @@ def token_counts(docs: DataFrame, definition: str, limit: int = LIMIT) -> DataFr
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transducer = compiled(definition)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": [transducer.count(t) for t in batch["text"]]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": transducer.count_all(batch["text"].tolist())})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.octet_length(whole()).cast("long").alias("n_bytes"), whole().alias("text"))
     counted = texts.mapInPandas(run, "doc_id long, n_bytes long, n_tokens long")

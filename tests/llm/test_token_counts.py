@@ -4,6 +4,7 @@ import os
 import random
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import token_counts
@@ -63,3 +64,27 @@ def test_tokens_stay_apart_exactly_if_they_are_encoded_so():
     apart = [vocabulary.stay_apart(a, b) for a, b in pairs]
     assert apart == [vocabulary.encode(vocabulary.tokens[a] + vocabulary.tokens[b]) == [a, b] for a, b in pairs]
     assert 1000 < sum(apart) < len(pairs) - 1000
+
+
+def test_words_start_where_the_tokenizer_splits():
+    pattern = regex.compile(
+        r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+    )
+    rng = random.Random(5)
+    texts = [*odd_texts(), *("".join(chr(rng.choice([rng.randrange(0x250), rng.randrange(0xD800), rng.randrange(0xE000, 0x110000)])) for _ in range(30)) for _ in range(2000))]
+    starts, expected = token_counts.word_starts(token_counts.END.join([*texts, ""])).tolist(), []
+    at = 0
+    for text in texts:
+        expected += [*(at + word.start() for word in pattern.finditer(text)), at + len(text)]
+        at += len(text) + 1
+    assert starts == expected
+
+
+def test_new_words_are_read_together_without_states_of_their_own(vocabulary):
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.choice([3, 9, 14, 15, 16, 40, 63]))) for _ in range(200)) for _ in range(40)]
+    transducer = token_counts.Transducer(token_counts.Vocabulary(token_counts.vocabulary_file()))
+    tokenizer = Tokenizer.from_file(vocabulary)
+    for some in (texts, [*texts, "z" * 64 + " " + "yx" * 33]):
+        assert [transducer.count(t) for t in some] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in some]
+        assert len(transducer.open) < 200
