@@ -42,10 +42,10 @@ ROUNDS = 30
 #: How many standard deviations more bits than expected may differ before a near vector is missed.
 MARGIN = 1.5
 SEED = 23
+#: More than each component adds to the error of a single-precision product of two vectors of length 1.
+ROUGH = 2.0**-22
 
 _VALUES = np.arange(1 << WIDTH)
-#: For each number of bits, which value of a substring differs from 0 in at most that many.
-_BALLS = [np.flatnonzero(np.bitwise_count(_VALUES) <= bits) for bits in range(WIDTH + 1)]
 
 
 def learn_directions(sample: np.ndarray) -> np.ndarray:
@@ -74,21 +74,36 @@ def codes(vectors: np.ndarray, directions: np.ndarray) -> np.ndarray:
 
 
 class CodeIndex:
-    """For each substring and value, which of the rows have it, as a row of bits."""
+    """For each substring, value and number of bits, which of the rows are that near, as a row of bits."""
 
     def __init__(self, rows: np.ndarray) -> None:
-        self.rows = rows
+        self.size = len(rows)
+        self.codes = np.ascontiguousarray(rows).view(np.uint64)[:, 0]
         holds = rows.T[:, None, :] == _VALUES[None, :, None].astype(np.uint8)
-        self.holders = np.packbits(holds, axis=2)
+        self.near = [np.packbits(holds, axis=2)]
+
+    def within_bits(self, bits: int) -> np.ndarray:
+        """The rows of bits for one number of bits: those for one less, from each value that differs in one."""
+        while len(self.near) <= bits:
+            last = self.near[-1]
+            more = last.copy()
+            for bit in range(WIDTH):
+                more |= last[:, _VALUES ^ 1 << bit]
+            self.near.append(more)
+        return self.near[bits]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """The places of all rows whose codes differ from ``code`` in at most ``radius`` bits."""
-        near = _BALLS[min(radius // PARTS, WIDTH)]
-        found = np.zeros(self.holders.shape[2], dtype=np.uint8)
-        for part, value in enumerate(code):
-            found |= np.bitwise_or.reduce(self.holders[part][near ^ value])
-        places = np.flatnonzero(np.unpackbits(found, count=len(self.rows)))
-        return places[np.bitwise_count(self.rows[places] ^ code).sum(axis=1) <= radius]
+        """The places of all rows whose codes differ from ``code`` in at most ``radius`` bits.
+
+        With radius = PARTS * bits + rest, either one of the first rest + 1 substrings differs in at
+        most ``bits`` of them, or one of the others in fewer.
+        """
+        bits, rest = divmod(radius, PARTS)
+        found = np.bitwise_or.reduce(self.within_bits(bits)[np.arange(rest + 1), code[: rest + 1]])
+        if bits and rest + 1 < PARTS:
+            found |= np.bitwise_or.reduce(self.within_bits(bits - 1)[np.arange(rest + 1, PARTS), code[rest + 1 :]])
+        places = np.flatnonzero(np.unpackbits(found, count=self.size).view(bool))
+        return places[np.bitwise_count(self.codes[places] ^ code.view(np.uint64)) <= radius]
 
 
 def likely_bits(cosine: float) -> int:
@@ -106,13 +121,18 @@ def _search(queries: pd.DataFrame, rows: pd.DataFrame, directions: np.ndarray, l
     index = CodeIndex(codes(levelled(vectors, longest), directions))
     asked = matrix(queries["embedding"])
     lengths = np.linalg.norm(asked, axis=1)
+    # Single precision tells which rows may be among the best; only these get their exact product.
+    short, short_asked = (vectors / longest).astype(np.float32), (asked / lengths[:, None]).astype(np.float32)
     asked_codes = codes(np.column_stack([asked / lengths[:, None], np.zeros(len(asked))]), directions)
     out = []
-    for query_id, query, length, code in zip(queries["vec_id"], asked, lengths, asked_codes):
+    for query_id, query, short_query, length, code in zip(queries["vec_id"], asked, short_asked, lengths, asked_codes):
         radius = BITS // 4
         while True:
             places = index.within(code, radius)
             places = places[ids[places] != query_id]
+            if len(places) > k:
+                rough = short.take(places, axis=0) @ short_query
+                places = places[rough >= np.partition(rough, -k)[-k] - ROUGH * len(query)]
             # Summed row by row, so that equal vectors have equal scores.
             scores = (vectors[places] * query).sum(axis=1)
             best = np.argsort(-scores, kind="stable")[:k]
@@ -120,8 +140,8 @@ def _search(queries: pd.DataFrame, rows: pd.DataFrame, directions: np.ndarray, l
             if needed <= radius:
                 break
             radius = needed
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[places[best]], "score": scores[best]}))
-    return pd.concat(out)
+        out.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
+    return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*out)))))
 
 
 def nearest_vectors(vectors: DataFrame, asked: str, k: int = NEAREST) -> DataFrame:

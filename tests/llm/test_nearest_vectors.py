@@ -68,3 +68,18 @@ def test_index_finds_every_code_within_the_radius():
     apart = np.bitwise_count(rows ^ rows[0]).sum(axis=1)
     for radius in (0, 1, 5, 8, 20, 33, 64):
         assert index.within(rows[0], radius).tolist() == np.flatnonzero(apart <= radius).tolist()
+
+
+def test_index_holds_the_rows_near_every_value():
+    rows = np.random.default_rng(4).integers(0, 256, (300, 8), dtype=np.uint8)
+    index = nearest.CodeIndex(rows)
+    for bits in (3, 0, 8):
+        held = np.unpackbits(index.within_bits(bits), axis=2, count=len(rows))
+        for part, value in ((0, 0), (3, 77), (7, 255)):
+            assert held[part, value].tolist() == (np.bitwise_count(rows[:, part] ^ np.uint8(value)) <= bits).tolist()
+
+
+def test_scores_closer_than_single_precision_keep_their_order(spark):
+    rows = [(i, [1e30, i * 1e24, 0.0]) for i in range(200)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert [j for j, _ in found(nearest.nearest_vectors(frame, "vec_id = 100"))[100]] == list(range(199, 179, -1))
